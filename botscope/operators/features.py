@@ -110,11 +110,17 @@ def from_csv_accounts(users: DataFrame, posts: DataFrame | None = None, keep: Se
             ),
             *keep,
         )
+    same_set = "dataset" in posts.columns and "dataset" in users.columns
     p = posts.select(
         F.trim(F.col("user_id")).alias("_post_user_id"),
         F.col("created_at").alias("_post_created_at"),
+        *([F.col("dataset").alias("_post_dataset")] if same_set else []),
     )
-    joined = users.join(p, F.trim(users["id"]) == p["_post_user_id"], "inner")
+    on = F.trim(users["id"]) == p["_post_user_id"]
+    if same_set:
+        # An account's posts are the posts of the same labelled set.
+        on = on & (users["dataset"] == p["_post_dataset"])
+    joined = users.join(p, on, "inner")
     return joined.select(
         *_observation(
             _trimmed("id"),

@@ -53,32 +53,9 @@ def profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_known_age(account_features(from_fetched_profiles(accounts)))
 
 
-# DuckDB statement of the collected feature table over the view ``posts``.
-COLLECTED_FEATURES_SQL = """
-WITH obs AS (
-  SELECT
-    "user".id_str AS id,
-    "user".username AS screen_name,
-    "user".displayname AS name,
-    "user".rawDescription AS description,
-    try_cast("user".created AS TIMESTAMPTZ) AS created_at,
-    try_cast("date" AS TIMESTAMPTZ) AS observed_at,
-    "user".statusesCount AS statuses_count,
-    "user".followersCount AS followers_count,
-    "user".friendsCount AS friends_count,
-    "user".favouritesCount AS favourites_count,
-    "user".listedCount AS listed_count,
-    "user".profileImageUrl IS NULL AS default_profile,
-    "user".profileBannerUrl IS NOT NULL AS profile_use_background_image,
-    "user".verified AS verified
-  FROM posts
-  WHERE "user" IS NOT NULL
-),
-aged AS (
-  SELECT *, CAST((floor(epoch(observed_at)) - floor(epoch(created_at))) / 3600 AS FLOAT) AS user_age
-  FROM obs
-)
-SELECT DISTINCT
+# DuckDB select list of the 22 features over a relation ``aged`` holding the
+# canonical observation columns plus ``user_age``.
+FEATURE_SELECT_SQL = """
   id, screen_name, user_age,
   statuses_count, followers_count, friends_count, favourites_count, listed_count,
   default_profile, profile_use_background_image, verified,
@@ -93,34 +70,55 @@ SELECT DISTINCT
   CAST(coalesce(length(name), 0) AS INTEGER) AS name_length,
   CAST(coalesce(length(regexp_replace(name, '[^0-9]', '', 'g')), 0) AS INTEGER) AS num_digits_in_name,
   CAST(coalesce(length(description), 0) AS INTEGER) AS description_length
+"""
+
+# DuckDB expression of the float32 age in hours, from ``created_at`` to ``observed_at``.
+AGE_SQL = "CAST((floor(epoch(observed_at)) - floor(epoch(created_at))) / 3600 AS FLOAT)"
+
+# DuckDB statement of the collected post observations over the view ``posts``.
+POST_OBSERVATIONS_SQL = """
+SELECT
+  "user".id_str AS id,
+  "user".username AS screen_name,
+  "user".displayname AS name,
+  "user".rawDescription AS description,
+  try_cast("user".created AS TIMESTAMPTZ) AS created_at,
+  try_cast("date" AS TIMESTAMPTZ) AS observed_at,
+  "user".statusesCount AS statuses_count,
+  "user".followersCount AS followers_count,
+  "user".friendsCount AS friends_count,
+  "user".favouritesCount AS favourites_count,
+  "user".listedCount AS listed_count,
+  "user".profileImageUrl IS NULL AS default_profile,
+  "user".profileBannerUrl IS NOT NULL AS profile_use_background_image,
+  "user".verified AS verified
+FROM posts
+WHERE "user" IS NOT NULL
+"""
+
+# DuckDB statement of the collected feature table over the view ``posts``.
+COLLECTED_FEATURES_SQL = f"""
+WITH obs AS ({POST_OBSERVATIONS_SQL}),
+aged AS (SELECT *, {AGE_SQL} AS user_age FROM obs)
+SELECT DISTINCT {FEATURE_SELECT_SQL}
 FROM aged
 WHERE user_age IS NOT NULL
 """
 
 # DuckDB statement of profile features over the view ``accounts``.
-PROFILE_FEATURES_SQL = """
-WITH aged AS (
-  SELECT *,
-    CAST((floor(epoch(fetched_at)) - floor(epoch(try_cast(created AS TIMESTAMPTZ)))) / 3600 AS FLOAT) AS user_age
+PROFILE_FEATURES_SQL = f"""
+WITH obs AS (
+  SELECT
+    id_str AS id, username AS screen_name, displayname AS name, rawDescription AS description,
+    try_cast(created AS TIMESTAMPTZ) AS created_at, fetched_at AS observed_at,
+    statusesCount AS statuses_count, followersCount AS followers_count, friendsCount AS friends_count,
+    favouritesCount AS favourites_count, listedCount AS listed_count,
+    profileImageUrl IS NULL AS default_profile, profileBannerUrl IS NOT NULL AS profile_use_background_image,
+    verified
   FROM accounts
-)
-SELECT
-  id_str AS id, username AS screen_name, user_age,
-  statusesCount AS statuses_count, followersCount AS followers_count, friendsCount AS friends_count,
-  favouritesCount AS favourites_count, listedCount AS listed_count,
-  profileImageUrl IS NULL AS default_profile, profileBannerUrl IS NOT NULL AS profile_use_background_image,
-  verified,
-  CAST(statusesCount AS DOUBLE) / NULLIF(CAST(user_age AS DOUBLE), 0) AS tweet_freq,
-  CAST(followersCount AS DOUBLE) / NULLIF(CAST(user_age AS DOUBLE), 0) AS followers_growth_rate,
-  CAST(friendsCount AS DOUBLE) / NULLIF(CAST(user_age AS DOUBLE), 0) AS friends_growth_rate,
-  CAST(favouritesCount AS DOUBLE) / NULLIF(CAST(user_age AS DOUBLE), 0) AS favourites_growth_rate,
-  CAST(listedCount AS DOUBLE) / NULLIF(CAST(user_age AS DOUBLE), 0) AS listed_growth_rate,
-  CAST(followersCount AS DOUBLE) / CAST(greatest(coalesce(friendsCount, 1), 1) AS DOUBLE) AS followers_friends_ratio,
-  CAST(length(username) AS INTEGER) AS screen_name_length,
-  CAST(length(regexp_replace(username, '[^0-9]', '', 'g')) AS INTEGER) AS num_digits_in_screen_name,
-  CAST(coalesce(length(displayname), 0) AS INTEGER) AS name_length,
-  CAST(coalesce(length(regexp_replace(displayname, '[^0-9]', '', 'g')), 0) AS INTEGER) AS num_digits_in_name,
-  CAST(coalesce(length(rawDescription), 0) AS INTEGER) AS description_length
+),
+aged AS (SELECT *, {AGE_SQL} AS user_age FROM obs)
+SELECT {FEATURE_SELECT_SQL}
 FROM aged
 WHERE user_age IS NOT NULL
 """
