@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     IntegerType,
     LongType,
@@ -61,6 +62,19 @@ LANDED_POST = StructType(
     ]
 )
 
+# A message of the relay topic, with the columns a Kafka consumer sees.
+MESSAGE = StructType(
+    [
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("timestampType", IntegerType()),
+    ]
+)
+
 # Nested profile layout: a post time plus a snake_case author.
 NESTED_PROFILE = StructType(
     [

@@ -1,0 +1,65 @@
+"""Per-group state functions of the stateful streaming jobs.
+
+These run in Python workers under ``applyInPandasWithState``.  The module is
+shipped to workers by value, so executors need not have the package installed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+import botscope.streaming.state as _this
+
+cloudpickle.register_pickle_by_value(_this)
+
+HEARTBEAT_KEY = "null_message"
+
+# Output of the run tracker, and the open run it keeps per partition.
+RUN_SCHEMA = "partition int, first_offset bigint, last_offset bigint, key string, messages bigint"
+RUN_STATE = "key string, first_offset bigint, last_offset bigint, messages bigint"
+
+
+def track_runs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Extend, close and open runs of one partition's new messages in offset order.
+
+    Emits every run touched in this batch, the still-open last run included;
+    a later version of a run (same first offset) supersedes an earlier one.
+    """
+    partition = key[0]
+    msgs = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
+    rows: list[tuple] = []
+    open_run = state.get if state.exists else None
+    cur = list(open_run) if open_run else None
+    for k, off in zip(msgs["key"].tolist(), msgs["offset"].tolist()):
+        if k == HEARTBEAT_KEY:
+            if cur:
+                rows.append((partition, cur[1], cur[2], cur[0], cur[3]))
+            cur = None
+        elif cur and cur[0] == k:
+            cur[2], cur[3] = off, cur[3] + 1
+        else:
+            if cur:
+                rows.append((partition, cur[1], cur[2], cur[0], cur[3]))
+            cur = [k, off, off, 1]
+    if cur:
+        rows.append((partition, cur[1], cur[2], cur[0], cur[3]))
+        state.update(tuple(cur))
+    elif state.exists:
+        state.remove()
+    yield pd.DataFrame(rows, columns=["partition", "first_offset", "last_offset", "key", "messages"])
+
+
+NEW_AUTHOR_SCHEMA = "topic string, author_id bigint, first_landed_at timestamp"
+
+
+def first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a (topic, author) pair the first time it is seen, with its earliest landing in that batch."""
+    if state.exists:
+        return
+    first = min(b["landed_at"].min() for b in batches)
+    state.update((True,))
+    yield pd.DataFrame({"topic": [key[0]], "author_id": [key[1]], "first_landed_at": [first]})
