@@ -45,17 +45,17 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _seeds(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Keyword authors, written once to the checkpoint folder.
+def _seeds(spark: SparkSession, tables_dir: str, selection_cap: int = DEFAULT_CAP) -> DataFrame:
+    """Keyword authors of the keyword selection, written once to the checkpoint folder.
 
     Every relation joins against the same small seed set; storing it ends the
     selection's lineage so the keyword search runs once per job.
     """
-    return seeds_of(topic_selection(spark, tables_dir, cap)).checkpoint(eager=True)
+    return seeds_of(topic_selection(spark, tables_dir, selection_cap)).checkpoint(eager=True)
 
 
-def _relations(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> tuple[DataFrame, dict[str, DataFrame]]:
-    seeds = _seeds(spark, tables_dir, cap)
+def _relations(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    seeds = _seeds(spark, tables_dir)
     rels = neighbourhoods(
         seeds,
         clean_edges(_table(spark, tables_dir, "follows")),
@@ -72,7 +72,7 @@ def expand_authors(spark: SparkSession, tables_dir: str, dst: str | None = None,
     id kept as a column; returns the stored rows.
     """
     dst = dst or fresh_path(spark, "neighbourhoods")
-    _, rels = _relations(spark, tables_dir, cap)
+    _, rels = _relations(spark, tables_dir)
     write_neighbourhoods(capped_neighbourhoods(rels, cap), dst)
     stored = spark.read.schema("seed_id bigint, related_id bigint, relation string, keyword string").parquet(dst)
     return stored.select("keyword", "seed_id", "relation", "related_id")
@@ -80,7 +80,7 @@ def expand_authors(spark: SparkSession, tables_dir: str, dst: str | None = None,
 
 def seed_neighbourhood_sizes(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Uncapped follower, following and timeline sizes per seed, flagged where the cap cuts."""
-    seeds, rels = _relations(spark, tables_dir, cap)
+    seeds, rels = _relations(spark, tables_dir)
     return neighbourhood_sizes(seeds, rels, cap)
 
 

@@ -229,7 +229,7 @@ def topic_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP
 def neighbourhood_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Per keyword author, the share of its capped, scored followers predicted to be bots."""
     use_utc(spark)
-    seeds = seeds_of(topic_selection(spark, tables_dir, cap)).checkpoint(eager=True)
+    seeds = seeds_of(topic_selection(spark, tables_dir)).checkpoint(eager=True)
     edges = clean_edges(read_table(spark, tables_dir, "follows"))
     followers = cap_relation(with_profile(follower_relation(seeds, edges), read_table(spark, tables_dir, "accounts")), cap)
     scored = _profile_scores(spark, tables_dir).select(F.col("id").alias("_pid"), "prediction")
