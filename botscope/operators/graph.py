@@ -91,13 +91,6 @@ def follower_relation(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     return j.select("keyword", "seed_id", F.col("follower_id").alias("related_id"), F.col("followed_at").alias("at"))
 
 
-def following_relation(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """(keyword, seed_id, related_id = followee, at = latest follow time) per seed."""
-    s = _bounded(seeds)
-    j = edges.join(s, edges["follower_id"] == s["seed_id"], "inner")
-    return j.select("keyword", "seed_id", F.col("followee_id").alias("related_id"), F.col("followed_at").alias("at"))
-
-
 def timeline_relation(seeds: DataFrame, posts: DataFrame) -> DataFrame:
     """(keyword, seed_id, related_id = post id, at = post time) of posts written by each seed."""
     s = _bounded(seeds)
@@ -106,40 +99,48 @@ def timeline_relation(seeds: DataFrame, posts: DataFrame) -> DataFrame:
     return j.select("keyword", "seed_id", F.col("id").alias("related_id"), F.col("posted_at").alias("at"))
 
 
-def neighbourhoods(
-    seeds: DataFrame, edges: DataFrame, accounts: DataFrame, posts: DataFrame
-) -> dict[str, DataFrame]:
-    """The three uncapped relations of each seed, profiles required for account relations."""
-    return {
-        "followers": with_profile(follower_relation(seeds, edges), accounts),
-        "following": with_profile(following_relation(seeds, edges), accounts),
-        "timeline": timeline_relation(seeds, posts),
-    }
+def relations(seeds: DataFrame, edges: DataFrame, accounts: DataFrame, posts: DataFrame) -> DataFrame:
+    """All three uncapped relations of each seed as (keyword, seed_id, relation, related_id, at).
+
+    Each edge is read once and emitted in both directions (the followee's
+    follower, the follower's followee), then joined to the broadcast seeds on
+    one key; related accounts must have a fetched profile.  Posts written by a
+    seed form its timeline.
+    """
+    s = _bounded(seeds)
+    both = edges.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("followee_id").alias("_seed"), F.col("follower_id").alias("related_id"), F.lit("followers").alias("relation")),
+                F.struct(F.col("follower_id").alias("_seed"), F.col("followee_id").alias("related_id"), F.lit("following").alias("relation")),
+            )
+        ).alias("_e"),
+        F.col("followed_at").alias("at"),
+    ).select("_e.*", "at")
+    accounts_rel = with_profile(
+        both.join(s, both["_seed"] == s["seed_id"], "inner").select("keyword", "seed_id", "relation", "related_id", "at"),
+        accounts,
+    )
+    timeline = timeline_relation(seeds, posts).select("keyword", "seed_id", F.lit("timeline").alias("relation"), "related_id", "at")
+    return accounts_rel.unionByName(timeline)
 
 
-def cap_relation(rel: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Newest ``cap`` rows per (keyword, seed): NULL times last, ties by larger related id."""
+def cap_relation(rel: DataFrame, cap: int = DEFAULT_CAP, group: tuple[str, ...] = ("keyword", "seed_id")) -> DataFrame:
+    """Newest ``cap`` rows per group: NULL times last, ties by larger related id."""
     order = [F.col("at").desc_nulls_last(), F.col("related_id").desc()]
-    return top_n_per_group(rel, ["keyword", "seed_id"], order, cap, salt_col="related_id")
+    return top_n_per_group(rel, list(group), order, cap, salt_col="related_id")
 
 
-def capped_neighbourhoods(rels: dict[str, DataFrame], cap: int = DEFAULT_CAP) -> DataFrame:
-    """All three relations capped per seed, as (keyword, seed_id, relation, related_id)."""
-    out = None
-    for name in RELATIONS:
-        capped = cap_relation(rels[name], cap).select(
-            "keyword", "seed_id", F.lit(name).alias("relation"), "related_id"
-        )
-        out = capped if out is None else out.unionByName(capped)
-    return out
+def capped_neighbourhoods(rel: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Every relation capped per seed, as (keyword, seed_id, relation, related_id)."""
+    capped = cap_relation(rel, cap, ("keyword", "seed_id", "relation"))
+    return capped.select("keyword", "seed_id", "relation", "related_id")
 
 
-def neighbourhood_sizes(seeds: DataFrame, rels: dict[str, DataFrame], cap: int = DEFAULT_CAP) -> DataFrame:
+def neighbourhood_sizes(seeds: DataFrame, rel: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Uncapped relation sizes per seed, and whether any relation exceeds the cap."""
-    out = seeds
-    for name in RELATIONS:
-        sizes = rels[name].groupBy("keyword", "seed_id").agg(F.count(F.lit(1)).alias(name))
-        out = out.join(sizes, ["keyword", "seed_id"], "left")
+    sizes = rel.groupBy("keyword", "seed_id").agg(*[F.count_if(F.col("relation") == n).alias(n) for n in RELATIONS])
+    out = seeds.join(sizes, ["keyword", "seed_id"], "left")
     counts = [F.coalesce(F.col(n), F.lit(0).cast("bigint")).alias(n) for n in RELATIONS]
     out = out.select("keyword", "seed_id", *counts)
     return out.withColumn("capped", F.greatest(*[F.col(n) for n in RELATIONS]) > cap)

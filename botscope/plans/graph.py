@@ -23,7 +23,7 @@ from botscope.operators.graph import (
     in_degrees,
     mutual_pairs,
     neighbourhood_sizes,
-    neighbourhoods,
+    relations,
     pagerank,
     seeds_of,
     two_hop_reach,
@@ -54,9 +54,9 @@ def _seeds(spark: SparkSession, tables_dir: str, selection_cap: int = DEFAULT_CA
     return seeds_of(topic_selection(spark, tables_dir, selection_cap)).checkpoint(eager=True)
 
 
-def _relations(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _relations(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     seeds = _seeds(spark, tables_dir)
-    rels = neighbourhoods(
+    rels = relations(
         seeds,
         clean_edges(_table(spark, tables_dir, "follows")),
         _table(spark, tables_dir, "accounts"),
