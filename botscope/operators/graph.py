@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botscope.operators.topics import DEFAULT_CAP, distinct_posts, keyword_pairs, top_n_per_group
-from botscope.session import bounded_broadcast
+from botscope.session import bounded_broadcast, stored
 
 log = logging.getLogger(__name__)
 
@@ -188,7 +188,7 @@ def _cut(df: DataFrame) -> DataFrame:
     plan doubles every step; the reliable checkpoint also means a lost
     executor recomputes at most one step.
     """
-    return df.checkpoint(eager=True)
+    return stored(df)
 
 
 def pagerank(
@@ -213,8 +213,8 @@ def pagerank(
         .unionByName(pairs.select(F.col("dst").alias("node")))
         .distinct()
         .repartition(parts, "node")
-        .checkpoint(eager=True)
     )
+    nodes = stored(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("account_id"), F.lit(None).cast("double").alias("rank"))
@@ -223,15 +223,15 @@ def pagerank(
         pairs.join(out_deg, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
         .repartition(parts, "src")
-        .checkpoint(eager=True)
     )
+    weighted = stored(weighted)
     has_out = out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = (
         nodes.join(has_out, "node", "left")
         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .repartition(parts, "node")
-        .checkpoint(eager=True)
     )
+    ranks = stored(ranks)
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for step in range(1, max_iterations + 1):
@@ -269,9 +269,9 @@ def connected_components(links: DataFrame, a: str = "account_a", b: str = "accou
     und = links.select(F.col(a).alias("src"), F.col(b).alias("dst")).unionByName(
         links.select(F.col(b).alias("src"), F.col(a).alias("dst"))
     )
-    und = und.checkpoint(eager=True)
+    und = stored(und)
     labels = und.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint(eager=True)
+    labels = stored(labels)
     step = 0
     while True:
         step += 1

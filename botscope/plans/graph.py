@@ -30,7 +30,7 @@ from botscope.operators.graph import (
 )
 from botscope.operators.topics import DEFAULT_CAP
 from botscope.plans.topics import SELECT_TOPIC_TWEETS_SQL, topic_selection
-from botscope.session import fresh_path, use_utc
+from botscope.session import fresh_path, stored, use_utc
 from botscope.sources.dumps import write_neighbourhoods
 from botscope.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def _seeds(spark: SparkSession, tables_dir: str, selection_cap: int = DEFAULT_CA
     Every relation joins against the same small seed set; storing it ends the
     selection's lineage so the keyword search runs once per job.
     """
-    return seeds_of(topic_selection(spark, tables_dir, selection_cap)).checkpoint(eager=True)
+    return stored(seeds_of(topic_selection(spark, tables_dir, selection_cap)))
 
 
 def _relations(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -34,7 +34,7 @@ from botscope.plans.corpus import build_training_corpus, labelled_corpus
 from botscope.plans.features import build_features, profile_features
 from botscope.plans.topics import topic_selection
 from botscope.schemas import NUMERIC_FEATURES
-from botscope.session import fresh_path, use_utc
+from botscope.session import fresh_path, stored, use_utc
 from botscope.sources.snapshots import write_snapshot
 from botscope.sources.tables import read_table, table_path
 
@@ -229,7 +229,7 @@ def topic_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP
 def neighbourhood_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Per keyword author, the share of its capped, scored followers predicted to be bots."""
     use_utc(spark)
-    seeds = seeds_of(topic_selection(spark, tables_dir)).checkpoint(eager=True)
+    seeds = stored(seeds_of(topic_selection(spark, tables_dir)))
     edges = clean_edges(read_table(spark, tables_dir, "follows"))
     followers = cap_relation(with_profile(follower_relation(seeds, edges), read_table(spark, tables_dir, "accounts")), cap)
     scored = _profile_scores(spark, tables_dir).select(F.col("id").alias("_pid"), "prediction")

@@ -35,6 +35,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+
+    This ends the lineage: later steps read the stored rows, and a lost
+    executor does not send the work back to the original inputs.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the shared root for one run's output."""
     return f"{shared_root(spark)}/botscope/{purpose}-{uuid.uuid4().hex}"
