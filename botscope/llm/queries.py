@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botscope.llm import bit_planes, byte_pairs, language, repeats, simhash
+from botscope.llm import bit_planes, byte_pairs, contamination, language, repeats, simhash, warc
 from botscope.llm.texts import in_bucket
 from botscope.sources.tables import read_table
 
@@ -49,3 +49,14 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from the written files."""
     docs = read_table(spark, tables_dir, "documents")
     return bit_planes.read_token_ids(bit_planes.write_token_ids(docs, tokenizer_file("word_bpe_49k.json"), end_id=2))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its score and the share of its shingles found."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return contamination.find_leaks(docs, items)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record type, size and digest of every page, read back from the archives written for it."""
+    return warc.archive_pages(read_table(spark, tables_dir, "pages"))
