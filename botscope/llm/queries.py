@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botscope.llm import bit_planes, byte_pairs, contamination, language, repeats, simhash, warc
+from botscope.llm import (
+    bit_planes,
+    byte_pairs,
+    contamination,
+    language,
+    line_quality,
+    quality_rules,
+    repeats,
+    simhash,
+    warc,
+)
 from botscope.llm.texts import in_bucket
 from botscope.sources.tables import read_table
 
@@ -60,3 +70,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record type, size and digest of every page, read back from the archives written for it."""
     return warc.archive_pages(read_table(spark, tables_dir, "pages"))
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the learned decision list keeps it."""
+    docs = read_table(spark, tables_dir, "documents")
+    rules = quality_rules.fit_quality_rules(docs, read_table(spark, tables_dir, "labels"))
+    return quality_rules.judge_quality(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = line_quality.fit_line_model(docs, labels.where(~in_bucket("doc_id", 3, 1)))
+    scored = line_quality.score_documents(docs, model)
+    return scored.select("doc_id", in_bucket("doc_id", 3, 1).alias("held_out"), "score", "predicted")
