@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botscope.llm.texts import as_texts, bound_batches, id_and_text
+from botscope.llm.texts import as_texts, bound_batches, change_rows, id_and_text
 
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 16
@@ -211,3 +211,26 @@ def find_leaks(
 
         out = out.unionByName(plain.mapInArrow(search, fields))
     return out
+
+
+def drop_leaking(
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = 0.7,
+    overlap: float = 0.8,
+    shingle_words: int = 5,
+    items_per_index: int = 20_000,
+) -> DataFrame:
+    """Rows of ``docs`` in which :func:`find_leaks` finds no test item, with all their columns."""
+    for index in item_indexes(items, shingle_words, items_per_index):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def start(shared=shared):
+            def clean(b: pa.RecordBatch) -> pa.RecordBatch:
+                texts = as_texts(b.column("text"))
+                return b.filter(pa.array([not shared.value.leaks(t, threshold, overlap, shingle_words) for t in texts], pa.bool_()))
+
+            return clean
+
+        docs = change_rows(docs, start)
+    return docs

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botscope.llm.texts import as_texts, bound_batches, id_and_text
+from botscope.llm.texts import as_texts, bound_batches, change_rows, id_and_text
 
 UNDETERMINED = "und"
 WORD = r"[^\W\d_]+"
@@ -149,3 +149,20 @@ def identify_languages(docs: DataFrame, words: dict[str, list[str]]) -> DataFram
             )
 
     return id_and_text(docs).mapInArrow(identified, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, words: dict[str, list[str]]) -> DataFrame:
+    """Rows of ``docs`` whose text has a language, with that language in ``lang``; all other columns are kept."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)  # bounded by learn_words
+
+    def start():
+        parser = CrossParser(shared.value)
+
+        def identified(b: pa.RecordBatch) -> pa.RecordBatch:
+            found = [parser.predict(t)[0] for t in as_texts(b.column("text"))]
+            b = b.set_column(b.schema.get_field_index("lang"), "lang", pa.array(found, pa.string()))
+            return b.filter(pa.array([x != UNDETERMINED for x in found], pa.bool_()))
+
+        return identified
+
+    return change_rows(docs, start)

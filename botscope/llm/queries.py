@@ -16,6 +16,7 @@ from botscope.llm import (
     quality_rules,
     repeats,
     simhash,
+    suffix_tree,
     warc,
 )
 from botscope.llm.texts import in_bucket
@@ -87,3 +88,10 @@ def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = line_quality.fit_line_model(docs, labels.where(~in_bucket("doc_id", 3, 1)))
     scored = line_quality.score_documents(docs, model)
     return scored.select("doc_id", in_bucket("doc_id", 3, 1).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree learned from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = suffix_tree.score_texts(docs, docs.where(~in_bucket("doc_id", 5, 1)))
+    return scored.select("doc_id", in_bucket("doc_id", 5, 1).alias("held_out"), *scored.columns[1:])

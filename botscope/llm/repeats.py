@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from botscope.llm.suffix_array import longest_repeats, suffix_array
-from botscope.llm.texts import as_bytes, bound_batches, id_and_text, row_key
+from botscope.llm.texts import as_bytes, bound_batches, row_key
 from botscope.session import written
 
 ANCHOR_BYTES = 128
@@ -249,15 +250,16 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
         .select("anchor", "mixed")
     )
     hot = written(found.join(shared, "anchor"), "shared-anchors")
-    where = F.struct("doc_id", "key", "first", "last", "at")
-    contexts = hot.groupBy("anchor", "context", "mixed").agg(F.sum("n").alias("copies"), F.min(where).alias("one"))
+    # The copies of a context are equal, so any one of them can stand for all.
+    one = [F.first(c).alias(c) for c in ("doc_id", "key", "first", "last", "at")]
+    contexts = hot.groupBy("anchor", "context", "mixed").agg(F.sum("n").alias("copies"), *one)
     whole = hot.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"])
 
     # One copy of every context that differs from another with the same anchor.
     parts = F.ceil(F.count(F.lit(1)) / (CONTEXTS_PER_ARRAY // 2)).alias("parts")
     mixed = contexts.where("mixed")
     wanted = mixed.join(mixed.groupBy("anchor").agg(parts), "anchor").select(
-        "anchor", F.pmod("context", "parts").alias("part"), "parts", "one.*"
+        "anchor", F.pmod("context", "parts").alias("part"), "parts", "doc_id", "key", "first", "last", "at"
     )
     at = {c: wanted[c] for c in ("anchor", "part", "parts", "first", "last", "at")}
     cut = F.substring(keyed["text"].cast("binary"), (at["first"] + 1).cast("int"), (at["last"] - at["first"] + length).cast("int"))
@@ -283,27 +285,42 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     return known.select("doc_id", "key", F.col("first").alias("start"), (F.col("last") + length).alias("end")).unionByName(matched)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Cut out of every text each byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     "Elsewhere" includes the same text, overlaps count, and strings are judged on the
     input, so every copy of a repeated passage goes.  Matches never cross texts.
-    Returns (doc_id, n_bytes, n_removed, n_spans, kept), one row per input row;
-    ``kept`` is binary, or with ``as_text`` a string without characters that were cut
-    in part.  Null texts count as empty, repeated rows are copies of each other, and
-    other columns of ``docs`` are ignored.
+    Returns (doc_id, n_bytes, n_removed, n_spans, kept), one row per input row, with
+    ``kept`` in binary.  Null texts count as empty, repeated rows are copies of each
+    other, and other columns of ``docs`` are ignored.
     """
+    return _cut_repeats(docs, length)
+
+
+def keep_unrepeated(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with all columns, ``text`` cut as by :func:`remove_repeats` and ``n_chars`` following it.
+
+    Characters that were cut in part go as a whole; a text that was repeated throughout stays as an empty one.
+    """
+    cut = _cut_repeats(docs, length, whole_rows=True)
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cut.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
+
+
+def _cut_repeats(docs: DataFrame, length: int, whole_rows: bool = False) -> DataFrame:
+    """The result of :func:`remove_repeats`; for ``whole_rows``, ``kept`` is a string and a struct ``row`` has the other columns."""
     if length < 2 * ANCHOR_BYTES:
         raise ValueError(f"length must be at least {2 * ANCHOR_BYTES} bytes")
     bound_batches(docs.sparkSession)
-    keyed = id_and_text(docs).withColumn("key", row_key())
+    also = [F.struct(*(c for c in docs.columns if c != "text")).alias("row")] * whole_rows
+    keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *also).withColumn("key", row_key())
     spans = (
         repeated_spans(keyed, length)
         .groupBy("doc_id", "key")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
     same = keyed["doc_id"].eqNullSafe(spans["doc_id"]) & (keyed["key"] == spans["key"])
-    joined = keyed.join(spans, same, "left").select(keyed["doc_id"], keyed["text"], "starts", "ends")
+    joined = keyed.join(spans, same, "left").select(keyed["doc_id"], keyed["text"], "starts", "ends", *(["row"] * whole_rows))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -315,13 +332,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) ->
                     kept.append(text[at:i])
                     removed, at = removed + j - i, j
                 rest = b"".join([*kept, text[at:]])
-                rows.append((len(text), removed, len(start), rest.decode(errors="ignore") if as_text else rest))
+                rows.append((len(text), removed, len(start), rest.decode(errors="ignore") if whole_rows else rest))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
-            kinds = [pa.int64()] * 3 + [pa.string() if as_text else pa.binary()]
+            kinds = [pa.int64()] * 3 + [pa.string() if whole_rows else pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [b.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), *b.columns[4:]],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "row"][: 5 + whole_rows],
             )
 
-    kept = "string" if as_text else "binary"
-    return joined.mapInArrow(cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {kept}")
+    fields = T.StructType([T.StructField(c, T.LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")])
+    fields = fields.add("kept", T.StringType() if whole_rows else T.BinaryType())
+    if whole_rows:
+        fields = fields.add(joined.schema["row"])
+    return joined.mapInArrow(cut, fields)

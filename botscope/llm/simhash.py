@@ -96,3 +96,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     return fps.join(by_fp, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The document with the smallest doc_id of every near-duplicate component, with all its columns."""
+    found = near_duplicates(docs, shingle_words, max_distance)
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,22 @@ def as_texts(column: pa.Array) -> list[str]:
     return ["" if x is None else x for x in column.to_pylist()]
 
 
-def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only the id and the text, under fixed names, whatever else ``docs`` carries."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """Only the id and the text, whatever else ``docs`` carries."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def change_rows(docs: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> DataFrame:
+    """Filter or rewrite whole rows of ``docs`` in place, without moving texts between tasks.
+
+    ``start`` runs once per task and returns the function that changes each batch.
+    """
+    bound_batches(docs.sparkSession)
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(start(), batches)
+
+    return docs.mapInArrow(changed, docs.schema)
 
 
 def row_key() -> Column:
