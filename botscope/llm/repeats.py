@@ -100,11 +100,17 @@ def _spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_strings(
-    rolling: RollingHash, contexts: list[bytes], group: np.ndarray, anchor: np.ndarray, starts: np.ndarray, length: int
+    rolling: RollingHash,
+    sums: np.ndarray,
+    contexts: list[bytes],
+    group: np.ndarray,
+    anchor: np.ndarray,
+    starts: np.ndarray,
+    length: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Which strings of some contexts occur in another context of the same group.
 
-    ``anchor`` is the anchor's position in each context and ``starts`` the number of
+    ``sums`` are the hash sums of all contexts joined, ``anchor`` is the anchor's position in each context and ``starts`` the number of
     strings that begin in it.  Returns, for every string, its context, its start
     relative to the anchor, its hash, and whether it is repeated.
     """
@@ -130,7 +136,6 @@ def repeated_strings(
     block = -(-relative // BLOCK)
     needed = (relative + length) // BLOCK - block
     possible = run[first_block[context] + block - low[context]] >= needed
-    sums = rolling.prefix(data)
     begin += base[context]
     value = rolling.between(sums, begin, begin + length)
     repeated = np.zeros(len(context), bool)
@@ -142,7 +147,10 @@ def repeated_strings(
 
 
 ANCHOR_ROWS = "doc_id long, key long, anchor long, context long, first long, last long, at long, n long"
-STRING_ROWS = "doc_id long, key long, start long, end long, anchor long, place long, value long"
+SPAN_ROWS = (
+    "doc_id long, key long, start long, end long, anchor long, part long, zone long, shared long, "
+    "strings array<struct<place: long, value: long, alone: boolean>>"
+)
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -182,15 +190,18 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 def _compare_contexts(edges: DataFrame, length: int) -> DataFrame:
     """Repeated strings among contexts with equal anchors, by one suffix array for many groups at a time.
 
-    Rows with ``value`` are strings that must still be matched across the parts of
-    a split group; those without doc_id only bear witness to a string.
+    Rows with a ``zone`` hold strings that must still be matched across the parts of a
+    split group; strings that are not alone in their part only bear witness.
     """
 
     def compare(held: list[tuple]) -> pa.RecordBatch:
         doc_id, key, anchor, part, parts, first, last, at, text = (list(x) for x in zip(*held, strict=True))
         first, last, at = np.array(first), np.array(last), np.array(at)
         group = np.array(anchor) ^ _mix(np.array(part).astype(U)).view(np.int64)
-        context, relative, value, repeated = repeated_strings(rolling_of(sum(map(len, text))), text, group, at - first, last - first + 1, length)
+        sizes = np.fromiter(map(len, text), np.int64, len(text))
+        rolling = rolling_of(int(sizes.sum()))
+        sums = rolling.prefix(np.frombuffer(b"".join(text), np.uint8))
+        context, relative, value, repeated = repeated_strings(rolling, sums, text, group, at - first, last - first + 1, length)
         begin = at[context] + relative
         split = np.array(parts)[context] > 1
         # Strings of a run that are settled alike become one row.
@@ -200,22 +211,33 @@ def _compare_contexts(edges: DataFrame, length: int) -> DataFrame:
         tails = np.concatenate((heads[1:], [len(done)]))[: len(heads)] - 1
         one, two = done[heads], done[tails]
         _, witness = np.unique(value ^ _mix(group[context].view(U) + relative.view(U)), return_index=True)
-        open_ = witness[split[witness]]
-        alone = ~repeated[open_]
-        rows = np.concatenate((context[one], context[open_]))
-        nothing = np.concatenate((np.zeros(len(one), bool), ~alone))
-        settled = np.concatenate((np.ones(len(one), bool), np.zeros(len(open_), bool)))
+        open_ = np.sort(witness[split[witness]])
+        # Open strings travel by zones of BLOCK starts, with a hash of the text that all strings of a zone have in common.
+        zone = relative[open_] // BLOCK
+        firsts = np.flatnonzero(np.concatenate(([True], (np.diff(zone) != 0) | (np.diff(context[open_]) != 0)))[: len(open_)])
+        origin = open_[firsts]
+        left = (np.cumsum(sizes) - sizes + at - first)[context[origin]] + zone[firsts] * BLOCK
+        shared = rolling.between(sums, left + BLOCK - 1, left + length)
+        strings = pa.StructArray.from_arrays(
+            [pa.array(relative[open_]), pa.array(value[open_].view(np.int64)), pa.array(~repeated[open_])], ["place", "value", "alone"]
+        )
+        rows = np.concatenate((context[one], context[origin]))
+        settled = np.arange(len(rows)) < len(one)
+        offsets = np.concatenate((np.zeros(len(one), np.int32), firsts, [len(open_)])).astype(np.int32)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(doc_id, pa.int64()).take(pa.array(rows)),
                 pa.array(key, pa.int64()).take(pa.array(rows)),
-                pa.array(np.concatenate((begin[one], begin[open_])), mask=nothing),
-                pa.array(np.concatenate((begin[two], begin[open_])) + length),
+                # A span, or the anchor's position for open strings.
+                pa.array(np.concatenate((begin[one], at[context[origin]]))),
+                pa.array(np.concatenate((begin[two] + length, at[context[origin]]))),
                 pa.array(np.array(anchor)[rows]),
-                pa.array(np.concatenate((relative[one], relative[open_]))),
-                pa.array(np.concatenate((value[one], value[open_])).view(np.int64), mask=settled),
+                pa.array(np.array(part)[rows]),
+                pa.array(np.concatenate((one * 0, zone[firsts])), mask=settled),
+                pa.array(np.concatenate((one * 0, shared.view(np.int64)))),
+                pa.ListArray.from_arrays(pa.array(offsets), strings),
             ],
-            ["doc_id", "key", "start", "end", "anchor", "place", "value"],
+            ["doc_id", "key", "start", "end", "anchor", "part", "zone", "shared", "strings"],
         )
 
     powers: list[RollingHash] = []
@@ -236,7 +258,25 @@ def _compare_contexts(edges: DataFrame, length: int) -> DataFrame:
         if held:
             yield compare(held)
 
-    return edges.mapInArrow(compared, STRING_ROWS)
+    return edges.mapInArrow(compared, SPAN_ROWS)
+
+
+def _match_parts(zones: DataFrame, length: int) -> DataFrame:
+    """Spans of strings that stand alone in their part of a split group but occur in another part.
+
+    Only zones whose common text occurs in two parts are opened.
+    """
+    two_parts = F.min("part") != F.max("part")
+    met = ["anchor", "zone", "shared"]
+    opened = (
+        zones.join(zones.groupBy(*met).agg(two_parts.alias("met")).where("met").drop("met"), met)
+        .select("doc_id", "key", "start", "anchor", "part", F.explode("strings").alias("string"))
+        .select("doc_id", "key", "start", "anchor", "part", "string.*")
+    )
+    same = ["anchor", "place", "value"]
+    found = opened.where("alone").join(opened.groupBy(*same).agg(two_parts.alias("met")).where("met").drop("met"), same)
+    begin = F.col("start") + F.col("place")
+    return found.select("doc_id", "key", begin.alias("start"), (begin + length).alias("end"))
 
 
 def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
@@ -269,20 +309,13 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part")
     )
-    strings = _compare_contexts(edges, length)
-
-    # A string seen in two parts of a split group is repeated; settled rows pass through.
-    span = F.struct("doc_id", "key", "start", "end")
-    matched = (
-        strings.groupBy("anchor", "place", "value", F.when(F.col("value").isNull(), span).alias("settled"))
-        .agg(F.collect_list(span).alias("spans"))  # at most one row for each part
-        .where(F.col("value").isNull() | (F.size("spans") > 1))
-        .select(F.explode("spans").alias("span"))
-        .select("span.*")
-        .where("start IS NOT NULL")
-    )
+    spans = written(_compare_contexts(edges, length), "repeated-spans")
+    settled = spans.where("zone IS NULL").select("doc_id", "key", "start", "end")
+    across = _match_parts(spans.where("zone IS NOT NULL"), length)
     known = found.where("anchor IS NULL").unionByName(whole.select(found.columns))
-    return known.select("doc_id", "key", F.col("first").alias("start"), (F.col("last") + length).alias("end")).unionByName(matched)
+    return known.select("doc_id", "key", F.col("first").alias("start"), (F.col("last") + length).alias("end")).unionByName(
+        settled
+    ).unionByName(across)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
