@@ -130,6 +130,8 @@ class SuffixTree:
     def gains(self, s: np.ndarray, end: int) -> np.ndarray:
         """Per token, log10 of its chance in the longest context over its plain frequency."""
         k, n = self.symbols, len(s)
+        if not k:
+            return np.zeros(n)
         before = np.concatenate(([-1], s[:-1]))
         usable = (before >= 0) & (before < k) & (before != end)
         before = np.where(usable, before, 0)
