@@ -31,7 +31,7 @@ from botscope.session import fresh_path, written
 
 MAGIC = b"idplane1"
 BLOCK_IDS = 1 << 18
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 1_200_000
 MAX_CACHED_LENGTH = 64
 
 
@@ -117,27 +117,58 @@ def read_planes(file) -> tuple[list[tuple[int, int]], Iterator[np.ndarray]]:
 
 
 class WordIds:
-    """Ids of texts from a tokenizer that drops white space, looking each distinct word up once."""
+    """Ids of texts from a tokenizer that drops white space and case, looking each distinct word up once.
+
+    A broadcast object is unpickled once in a worker process, so the tasks of a worker share its words.
+    """
 
     def __init__(self, definition: str):
+        self.definition = definition
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # special strings in a text are ordinary text
         self.known: dict[bytes, bytes] = {}
+        self.mark = self._ids("\0")  # stands between words that are looked up together
+        if len(self.mark) != 1:
+            raise ValueError("the tokenizer has no single token for a null character")
+
+    def __reduce__(self):
+        return type(self), (self.definition,)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, np.uint32)
+
+    def _look_up(self, words: list[bytes]) -> None:
+        """Add words without a null character to ``known``."""
+        ids = self._ids(" \0 ".join([w.decode() for w in words]))
+        ends = np.flatnonzero(ids == self.mark[0]).tolist()
+        self.known.update(
+            (w, ids[i:j].tobytes()) for w, i, j in zip(words, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True)
+        )
 
     def encode(self, text: bytes) -> bytes:
+        """Little-endian unsigned 32-bit ids of a whole text."""
+        if b"\0" in text:
+            return self._ids(text.decode()).tobytes()
         words, known = text.split(), self.known
-        new = [*set(words).difference(known)]
-        if new:
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-                new = [*set(words)]
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in found), strict=True))
+        if len(known) > MAX_CACHED_WORDS:
+            known.clear()
+        new = {}
+        for w in set(words).difference(known):
+            # Case is dropped, and a comma or full stop after a letter is a token of its own.
+            core, tail = w.lower(), b""
+            if core[-1] in b",." and core[:-1].decode()[-1:].isalpha():
+                core, tail = core[:-1], core[-1:]
+            new[w] = core, tail
+        if missing := {x for pair in new.values() for x in pair}.difference(known):
+            self._look_up([*missing])
+        for w, (core, tail) in new.items():
+            known[w] = known[core] + known[tail] if tail else known[core]
         ids = b"".join(map(known.__getitem__, words))
-        for w in new:
+        for w in missing.union(new):
             if len(w) > MAX_CACHED_LENGTH:
                 del known[w]
         return ids
@@ -148,7 +179,7 @@ def write_token_ids(
 ) -> DataFrame:
     """Tokenize every whole text and write the ids in ascending doc_id order as files of planes.
 
-    The tokenizer must drop white space between words.  Each document's ids are
+    The tokenizer must drop white space and case, and keep letters apart from punctuation.  Each document's ids are
     followed by ``end_id``; a null text is empty.  Documents are range-partitioned by
     id, each task writes one file, and rows that share an id are ordered by a hash of
     their text.  Returns the manifest (file, first_id, n_ids) of the files that count.
@@ -158,11 +189,11 @@ def write_token_ids(
     folder = folder or fresh_path(spark, "token-ids")
     fs, at = open_storage(tokenizer_path)
     with fs.open_input_stream(at) as f:
-        definition = spark.sparkContext.broadcast(f.read().decode())  # a vocabulary: fixed size
+        shared = spark.sparkContext.broadcast(WordIds(f.read().decode()))  # a vocabulary: fixed size
     end = np.array([end_id], np.uint32).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = WordIds(definition.value), TaskContext.get().partitionId()
+        words, part = shared.value, TaskContext.get().partitionId()
         with new_file(folder, f"part-{part:05d}.ids") as (out, name):
             writer = PlaneWriter(out, plane_bits)
             for b in batches:
