@@ -15,14 +15,20 @@ API_TIME_FORMAT = "MMM d HH:mm:ss Z yyyy"  # 'Mon Jan 02 03:04:05 +0000 2023'
 ZONELESS_TIME_FORMAT = "MMM d HH:mm:ss yyyy"  # 'Mon Jan 02 03:04:05 2023', read in UTC
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"  # '2023-01-02 03:04:05', read in UTC
 
+# A date first, and no letters but the time mark and the zone mark.
+ISO_SHAPE = r"^\s*\d{4}-[^A-Za-z]*(T[^A-Za-z]*)?Z?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_iso_time(c: Column | str) -> Column:
-    """ISO-8601 text (any offset) or 'yyyy-MM-dd HH:mm:ss' read in the session zone."""
-    return F.try_to_timestamp(_col(c))
+    """ISO-8601 text (any offset) or 'yyyy-MM-dd HH:mm:ss' read in the session zone.
+
+    Text without a date, or with a zone name, is NULL.
+    """
+    return F.when(_col(c).rlike(ISO_SHAPE), F.try_to_timestamp(_col(c)))
 
 
 def parse_api_time(c: Column | str) -> Column:

@@ -69,7 +69,7 @@ def curve_areas(scored: DataFrame, keys: Sequence[str] = (), score: str = "score
     return areas.select(
         *keys,
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_roc") / (F.col("P") * F.col("N"))).alias("areaUnderROC"),
-        F.when(F.col("P") > 0, F.col("_pr") / F.col("P")).alias("areaUnderPR"),
+        F.when(F.col("P") > 0, F.col("_pr") / F.col("P")).otherwise(0.0).alias("areaUnderPR"),
     )
 
 

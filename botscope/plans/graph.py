@@ -84,11 +84,12 @@ def seed_neighbourhood_sizes(spark: SparkSession, tables_dir: str, cap: int = DE
     return neighbourhood_sizes(seeds, rels, cap)
 
 
-def approx_distinct_followers_per_seed(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct followers of each seed (profile not required), from HyperLogLog++ sketches."""
-    rel = follower_relation(_seeds(spark, tables_dir), edge_pairs(_table(spark, tables_dir, "follows")).withColumn("followed_at", F.lit(None).cast("timestamp")))
+def approx_distinct_followers_per_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct followers of each seed (profile not required), from HyperLogLog sketches."""
+    edges = _table(spark, tables_dir, "follows").where("follower_id <> followee_id")  # the sketch ignores repeats
+    rel = follower_relation(_seeds(spark, tables_dir), edges)
     return rel.groupBy("keyword", "seed_id").agg(
-        F.approx_count_distinct("related_id", rsd).cast("double").alias("followers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("related_id", 14)).cast("double").alias("followers_estimate")
     )
 
 

@@ -30,7 +30,7 @@ from botscope.operators.topics import (
     top_n_per_group,
     top_tags as rank_tags,
 )
-from botscope.session import fresh_path, use_utc
+from botscope.session import fresh_path, use_utc, written
 from botscope.sources.dumps import append_by_topic
 from botscope.sources.tables import read_table
 
@@ -70,9 +70,8 @@ def select_topic_tweets(
     stored.
     """
     dst = dst or fresh_path(spark, "topic-posts")
-    selected = topic_selection(spark, tables_dir, cap)
-    append_by_topic(selected, dst, topic_col="keyword", fmt="parquet")
-    stored = spark.read.parquet(dst)
+    stored = written(topic_selection(spark, tables_dir, cap), "topic-selection")
+    append_by_topic(stored, dst, topic_col="keyword", fmt="parquet")
     counts = posts_per_keyword(stored, _keywords(spark, tables_dir))
     for row in counts.orderBy("keyword").collect():
         log.info("keyword %s: %d posts selected", row.keyword, row.posts)
