@@ -3,8 +3,9 @@
 Edges are distinct (follower, followee) pairs without self-edges.  A celebrity
 account can be the followee of a large share of all edges, so no operator here
 puts one account's edges in one task: degrees aggregate partially on the map
-side, seed sets are broadcast behind a size check, and capped neighbourhoods
-rank in two salted stages.
+side, and capped neighbourhoods rank in two salted stages.  Operators that start
+from seeds take the raw ``follows`` rows and keep those that touch a seed before
+they remove repeats.
 """
 
 from __future__ import annotations
@@ -14,24 +15,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botscope.operators.topics import DEFAULT_CAP, distinct_posts, keyword_pairs, top_n_per_group
-from botscope.session import bounded_broadcast, stored
+from botscope.functions.times import parse_iso_time
+from botscope.operators.topics import DEFAULT_CAP, keyword_pairs, one_row_per, top_n_per_group
+from botscope.session import stored
 
 log = logging.getLogger(__name__)
 
-# Seeds are distinct (keyword, author) pairs of a capped keyword selection, so
-# they number at most (catalogue size x cap); this bound admits that many.
-MAX_BROADCAST_SEEDS = 5_000_000
-
 RELATIONS = ("followers", "following", "timeline")
 
 
-def clean_edges(follows: DataFrame) -> DataFrame:
-    """Distinct (follower_id, followee_id) pairs without self-edges, with the latest known follow time."""
-    e = follows.where(F.col("follower_id") != F.col("followee_id"))
-    return e.groupBy("follower_id", "followee_id").agg(F.max("followed_at").alias("followed_at"))
-
-
 def edge_pairs(follows: DataFrame) -> DataFrame:
     """Distinct (follower_id, followee_id) pairs without self-edges."""
     e = follows.where(F.col("follower_id") != F.col("followee_id"))
@@ -74,55 +66,55 @@ def seeds_of(selected: DataFrame) -> DataFrame:
     return selected.where(F.col("author_id").isNotNull()).select("keyword", F.col("author_id").alias("seed_id")).distinct()
 
 
-def _bounded(seeds: DataFrame) -> DataFrame:
-    return bounded_broadcast(seeds, MAX_BROADCAST_SEEDS)
-
-
 def with_profile(rel: DataFrame, accounts: DataFrame, id_col: str = "related_id") -> DataFrame:
     """Keep rows whose related account has a fetched profile."""
     ids = accounts.select(F.col("id").alias("_account_id")).distinct()
     return rel.join(ids, rel[id_col] == ids["_account_id"], "left_semi")
 
 
-def follower_relation(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """(keyword, seed_id, related_id = follower, at = latest follow time) per seed."""
-    s = _bounded(seeds)
-    j = edges.join(s, edges["followee_id"] == s["seed_id"], "inner")
-    return j.select("keyword", "seed_id", F.col("follower_id").alias("related_id"), F.col("followed_at").alias("at"))
+def _other_ends(follows: DataFrame, relation: str) -> DataFrame:
+    """(seed_id, related_id, at) of one direction: an account's followers, or those it follows."""
+    seed, related = {"followers": ("followee_id", "follower_id"), "following": ("follower_id", "followee_id")}[relation]
+    links = follows.where(F.col("follower_id") != F.col("followee_id"))
+    return links.select(F.col(seed).alias("seed_id"), F.col(related).alias("related_id"), F.col("followed_at").alias("at"))
+
+
+def account_relation(seeds: DataFrame, follows: DataFrame, relation: str, distinct: bool = True) -> DataFrame:
+    """(keyword, seed_id, related_id, at = latest known follow time) of each seed's followers or followees.
+
+    ``distinct=False`` leaves repeated edges in, for sketches that ignore them.
+    """
+    touching = _other_ends(follows, relation).join(seeds, "seed_id")
+    if not distinct:
+        return touching.select("keyword", "seed_id", "related_id", "at")
+    return touching.groupBy("keyword", "seed_id", "related_id").agg(F.max("at").alias("at"))
 
 
 def timeline_relation(seeds: DataFrame, posts: DataFrame) -> DataFrame:
-    """(keyword, seed_id, related_id = post id, at = post time) of posts written by each seed."""
-    s = _bounded(seeds)
-    p = distinct_posts(posts).where(F.col("author_id").isNotNull())
-    j = p.join(s, p["author_id"] == s["seed_id"], "inner")
-    return j.select("keyword", "seed_id", F.col("id").alias("related_id"), F.col("posted_at").alias("at"))
+    """(keyword, seed_id, related_id = post id, at = post time) of posts written by each seed.
+
+    A copy of a post may lack its author, so copies without one are merged too.
+    """
+    rows = posts.select("id", F.col("user.id").alias("author_id"), parse_iso_time(F.col("date")).alias("at"))
+    writers = seeds.select(F.col("seed_id").alias("_writer")).distinct()
+    near = rows.join(writers, rows["author_id"] == writers["_writer"], "left")
+    near = near.where(F.col("_writer").isNotNull() | F.col("author_id").isNull()).drop("_writer")
+    written_by = one_row_per(near, ["id"]).withColumnsRenamed({"id": "related_id", "author_id": "seed_id"})
+    return written_by.join(seeds, "seed_id").select("keyword", "seed_id", "related_id", "at")
 
 
-def relations(seeds: DataFrame, edges: DataFrame, accounts: DataFrame, posts: DataFrame) -> DataFrame:
+def relations(seeds: DataFrame, follows: DataFrame, accounts: DataFrame, posts: DataFrame) -> DataFrame:
     """All three uncapped relations of each seed as (keyword, seed_id, relation, related_id, at).
 
-    Each edge is read once and emitted in both directions (the followee's
-    follower, the follower's followee), then joined to the broadcast seeds on
-    one key; related accounts must have a fetched profile.  Posts written by a
-    seed form its timeline.
+    Related accounts must have a fetched profile; posts written by a seed form its timeline.
     """
-    s = _bounded(seeds)
-    both = edges.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("followee_id").alias("_seed"), F.col("follower_id").alias("related_id"), F.lit("followers").alias("relation")),
-                F.struct(F.col("follower_id").alias("_seed"), F.col("followee_id").alias("related_id"), F.lit("following").alias("relation")),
-            )
-        ).alias("_e"),
-        F.col("followed_at").alias("at"),
-    ).select("_e.*", "at")
-    accounts_rel = with_profile(
-        both.join(s, both["_seed"] == s["seed_id"], "inner").select("keyword", "seed_id", "relation", "related_id", "at"),
-        accounts,
-    )
-    timeline = timeline_relation(seeds, posts).select("keyword", "seed_id", F.lit("timeline").alias("relation"), "related_id", "at")
-    return accounts_rel.unionByName(timeline)
+    sides = [
+        with_profile(account_relation(seeds, follows, name), accounts).withColumn("relation", F.lit(name))
+        for name in ("followers", "following")
+    ]
+    timeline = timeline_relation(seeds, posts).withColumn("relation", F.lit("timeline"))
+    every = sides[0].unionByName(sides[1]).unionByName(timeline)
+    return every.select("keyword", "seed_id", "relation", "related_id", "at")
 
 
 def cap_relation(rel: DataFrame, cap: int = DEFAULT_CAP, group: tuple[str, ...] = ("keyword", "seed_id")) -> DataFrame:
@@ -146,19 +138,15 @@ def neighbourhood_sizes(seeds: DataFrame, rel: DataFrame, cap: int = DEFAULT_CAP
     return out.withColumn("capped", F.greatest(*[F.col(n) for n in RELATIONS]) > cap)
 
 
-def audience_overlap(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def audience_overlap(seeds: DataFrame, follows: DataFrame) -> DataFrame:
     """Shared followers and Jaccard similarity of the audiences of each keyword pair."""
-    s = _bounded(seeds)
-    audience = (
-        edges.join(s, edges["followee_id"] == s["seed_id"], "inner")
-        .select("keyword", F.col("follower_id").alias("account_id"))
-        .distinct()
-    )
+    followers = _other_ends(follows, "followers").join(seeds, "seed_id")
+    audience = followers.select("keyword", F.col("related_id").alias("account_id")).distinct()
     sizes = audience.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
     shared = keyword_pairs(audience, "account_id")
     sa = sizes.select(F.col("keyword").alias("keyword_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("keyword").alias("keyword_b"), F.col("n").alias("n_b"))
-    out = shared.join(F.broadcast(sa), "keyword_a").join(F.broadcast(sb), "keyword_b")
+    out = shared.join(sa, "keyword_a").join(sb, "keyword_b")
     return out.select(
         "keyword_a",
         "keyword_b",
@@ -167,10 +155,10 @@ def audience_overlap(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def two_hop_reach(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
+def two_hop_reach(seed_ids: DataFrame, follows: DataFrame) -> DataFrame:
     """Accounts reached from the seeds through who they follow, with the smallest hop count (1 or 2)."""
-    s = bounded_broadcast(seed_ids.select(F.col("seed_id").alias("_seed")).distinct(), MAX_BROADCAST_SEEDS)
-    pairs = edges.select("follower_id", "followee_id")
+    s = seed_ids.select(F.col("seed_id").alias("_seed")).distinct()
+    pairs = follows.select("follower_id", "followee_id")
     hop1 = pairs.join(s, pairs["follower_id"] == s["_seed"], "inner").select(F.col("followee_id").alias("account_id")).distinct()
     frontier = hop1.select(F.col("account_id").alias("_via"))
     hop2 = pairs.join(frontier, pairs["follower_id"] == frontier["_via"], "inner").select(
@@ -201,9 +189,7 @@ def pagerank(
 
     Ranks sum to 1; nodes without outgoing edges spread their rank evenly over
     all nodes.  Iterates until no rank moves by more than ``tolerance`` times
-    its value.  The edge table is hash-partitioned by follower once and kept,
-    and each rank vector is partitioned the same way, so the per-step join does
-    not shuffle the edges again.
+    its value, and raises when ``max_iterations`` steps do not suffice.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -255,7 +241,7 @@ def pagerank(
             log.info("pagerank converged after %d steps", step)
             break
     else:
-        log.warning("pagerank stopped after %d steps without reaching %g", max_iterations, tolerance)
+        raise RuntimeError(f"pagerank did not reach {tolerance} within {max_iterations} steps")
     return ranks.select(F.col("node").alias("account_id"), "rank")
 
 

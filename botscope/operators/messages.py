@@ -16,6 +16,9 @@ from botscope.functions.times import parse_iso_time
 
 HEARTBEAT_KEY = "null_message"
 
+# Offsets per range in which runs are found before they are joined up.
+RANGE_OFFSETS = 1_000_000
+
 
 def key_text(key: Column | str = "key") -> Column:
     c = F.col(key) if isinstance(key, str) else key
@@ -27,8 +30,12 @@ def is_heartbeat(key: Column | str = "key") -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object (a truncated or bare value does not)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the whole text is one JSON object (truncated text, or more text after it, is not).
+
+    As the element of an array, text such as ``{} x`` or ``{}, {}`` breaks the array or lengthens it.
+    """
+    boxed = F.concat(F.lit("["), value, F.lit("]"))
+    return F.json_object_keys(value).isNotNull() & F.coalesce(F.json_array_length(boxed) == 1, F.lit(False))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -82,37 +89,58 @@ def progress(messages: DataFrame) -> DataFrame:
     )
 
 
-def _islands(messages: DataFrame, run_key: Column) -> DataFrame:
-    """Label maximal runs of equal ``run_key`` per partition in offset order (gaps and islands).
+def _runs(messages: DataFrame, run_key: Column) -> DataFrame:
+    """Maximal runs of equal ``run_key`` per partition in offset order.
 
-    The difference between a message's position in its partition and its
-    position among messages of the same run key is constant within a run.
+    Runs are found within ranges of offsets, so a partition's messages are never
+    sorted in one task.  Only the first and last run of a range can continue in a
+    neighbouring range; these few are joined up afterwards.
     """
-    by_offset = Window.partitionBy("partition").orderBy("offset")
-    by_run_key = Window.partitionBy("partition", "_run_key").orderBy("offset")
-    keyed = messages.withColumn("_run_key", run_key)
-    return keyed.withColumn("_island", F.row_number().over(by_offset) - F.row_number().over(by_run_key))
+    run = Window.partitionBy("partition", "_range").orderBy("offset")
+    same = Window.partitionBy("partition", "_range", "run_key").orderBy("offset")
+    keyed = messages.select(
+        "partition", "offset", "timestamp", run_key.alias("run_key"), F.floor(F.col("offset") / RANGE_OFFSETS).alias("_range")
+    )
+    pieces = (
+        keyed.withColumn("_island", F.row_number().over(run) - F.row_number().over(same))
+        .groupBy("partition", "_range", "run_key", "_island")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("messages"),
+            F.min_by("timestamp", "offset").alias("started"),
+        )
+        .drop("_island")
+    )
+    ends = keyed.groupBy("partition", "_range").agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
+    pieces = pieces.join(ends, ["partition", "_range"]).withColumn(
+        "_edge", (F.col("first_offset") == F.col("_low")) | (F.col("last_offset") == F.col("_high"))
+    )
+    columns = ["partition", "run_key", "first_offset", "last_offset", "messages", "started"]
+    by_offset = Window.partitionBy("partition").orderBy("first_offset")
+    # Inner runs lie between the two edge runs of their range, which then must not be joined.
+    touches = (F.lag("run_key").over(by_offset) == F.col("run_key")) & (F.lag("_range").over(by_offset) != F.col("_range"))
+    edges = pieces.where("_edge").withColumn("_new", F.when(touches, 0).otherwise(1))
+    edges = edges.withColumn("_run", F.sum("_new").over(by_offset))
+    joined = edges.groupBy("partition", "run_key", "_run").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum("messages").alias("messages"),
+        F.min_by("started", "first_offset").alias("started"),
+    )
+    return pieces.where("NOT _edge").select(*columns).unionByName(joined.select(*columns))
 
 
 def key_runs(messages: DataFrame) -> DataFrame:
     """Runs of consecutive data messages with one key per partition; heartbeats end runs."""
-    isl = _islands(messages, key_text("key"))
-    data = isl.where(F.col("_run_key") != F.lit(HEARTBEAT_KEY))
-    return data.groupBy("partition", "_run_key", "_island").agg(
-        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages")
-    ).select("partition", "first_offset", "last_offset", F.col("_run_key").alias("key"), "messages")
+    data = _runs(messages, key_text("key")).where(F.col("run_key") != F.lit(HEARTBEAT_KEY))
+    return data.select("partition", "first_offset", "last_offset", F.col("run_key").alias("key"), "messages")
 
 
 def idle_stretches(messages: DataFrame) -> DataFrame:
     """Maximal runs of consecutive heartbeats per partition, with when each began."""
-    isl = _islands(messages, is_heartbeat("key"))
-    hb = isl.where(F.col("_run_key"))
-    return hb.groupBy("partition", "_island").agg(
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).alias("heartbeats"),
-        F.min_by("timestamp", "offset").alias("started"),
-    ).drop("_island")
+    idle = _runs(messages, is_heartbeat("key")).where("run_key")
+    return idle.select("partition", "first_offset", "last_offset", F.col("messages").alias("heartbeats"), "started")
 
 
 def first_copies(decoded: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 METRICS = ("areaUnderROC", "areaUnderPR", "accuracy", "weightedPrecision", "weightedRecall", "f1", "weightedFMeasure")
 
+# Bands of equal width per unit of score in which the curves are cumulated.
+SCORE_BANDS = 1024
+
 THRESHOLDS = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
 
@@ -36,32 +39,40 @@ def _metric_rows(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> Da
 def curve_areas(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "label") -> DataFrame:
     """Exact areas under the ROC and precision-recall curves per group.
 
-    Rows are first reduced to positive and negative counts per distinct score,
-    then cumulated from the highest score down within each group.
+    Rows are first reduced to positive and negative counts per distinct score.
+    These are cumulated from the highest score down within narrow score bands,
+    each band starting from the sum of those above it, so that no task sorts all
+    scores of a group.
     """
     keys = list(keys)
+    band = F.coalesce(F.floor(F.col("_s") * SCORE_BANDS), F.lit(-(2**62)))
     pts = scored.groupBy(*keys, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1.0).alias("_pos"), F.count_if(F.col(label) == 0.0).alias("_neg")
-    )
+    ).withColumn("_band", band)
     group = Window.partitionBy(*keys)
-    down = group.orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (
-        pts.withColumn("tp", F.sum("_pos").over(down))
-        .withColumn("fp", F.sum("_neg").over(down))
-        .withColumn("P", F.sum("_pos").over(group))
-        .withColumn("N", F.sum("_neg").over(group))
+    above = group.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = pts.groupBy(*keys, "_band").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn")).select(
+        *keys,
+        "_band",
+        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_above_pos"),
+        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_above_neg"),
+        F.sum("_bp").over(group).alias("P"),
+        F.sum("_bn").over(group).alias("N"),
+    )
+    down = Window.partitionBy(*keys, "_band").orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = pts.withColumn("tp", F.sum("_pos").over(down)).withColumn("fp", F.sum("_neg").over(down))
+    cum = within.join(bands, [*keys, "_band"]).withColumns(
+        {"tp": F.col("tp") + F.col("_above_pos"), "fp": F.col("fp") + F.col("_above_neg")}
     )
-    ordered = group.orderBy(F.col("_s").desc())
-    prev_tp = F.coalesce(F.lag("tp").over(ordered), F.lit(0))
-    prev_fp = F.coalesce(F.lag("fp").over(ordered), F.lit(0))
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    prev_precision = F.coalesce(F.lag(precision).over(ordered), precision)
+    prev_tp, prev_fp = F.col("tp") - F.col("_pos"), F.col("fp") - F.col("_neg")
+    precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
+    prev_precision = F.coalesce(F.try_divide(prev_tp, prev_tp + prev_fp), precision)
     steps = cum.select(
         *keys,
         "P",
         "N",
-        ((F.col("fp") - prev_fp) * (F.col("tp") + prev_tp) / 2.0).alias("_roc"),
-        ((F.col("tp") - prev_tp) * (precision + prev_precision) / 2.0).alias("_pr"),
+        (F.col("_neg") * (F.col("tp") + prev_tp) / 2.0).alias("_roc"),
+        (F.col("_pos") * (precision + prev_precision) / 2.0).alias("_pr"),
     )
     areas = steps.groupBy(*keys).agg(
         F.first("P").alias("P"), F.first("N").alias("N"), F.sum("_roc").alias("_roc"), F.sum("_pr").alias("_pr")

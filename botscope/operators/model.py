@@ -30,9 +30,10 @@ FOREST_PARAMS = dict(
     seed=42,
 )
 
-# Fixed partition count for fitting: the same rows then give the same trees
-# whatever partitioning the input arrived with.
-FIT_PARTITIONS = 16
+# Fitting splits the rows by their number alone: the same rows then give the same
+# trees whatever partitioning the input arrived with.
+MIN_FIT_PARTITIONS = 16
+ROWS_PER_FIT_PARTITION = 250_000
 
 
 def assemble_features() -> VectorAssembler:
@@ -56,7 +57,8 @@ def train_forest(train: DataFrame, **overrides) -> PipelineModel:
     """Fit the assembler and forest on usable rows, in a repeatable row layout."""
     params = {**FOREST_PARAMS, **overrides}
     usable = train.where(usable_for_fitting(train)).select(*MODEL_FEATURES, LABEL)
-    ordered = usable.repartition(FIT_PARTITIONS, *MODEL_FEATURES, LABEL).sortWithinPartitions(*MODEL_FEATURES, LABEL)
+    partitions = max(MIN_FIT_PARTITIONS, usable.count() // ROWS_PER_FIT_PARTITION)
+    ordered = usable.repartition(partitions, *MODEL_FEATURES, LABEL).sortWithinPartitions(*MODEL_FEATURES, LABEL)
     forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", **params)
     return Pipeline(stages=[assemble_features(), forest]).fit(ordered)
 

@@ -1,10 +1,10 @@
 """Keyword selection over collected posts: tags, engagement, caps and per-keyword reports.
 
 A post matches a catalogue keyword when one of its hashtags or cashtags equals
-the lower-cased keyword.  Rows sharing a post id are merged first (a post that
-sits in two dump files, or in a file that landed twice, is one post), then
-exploded into its distinct tags and equi-joined to the small, broadcast keyword
-set.
+the lower-cased keyword.  Each row's tags are joined to the keyword set where the
+row is read, so only matching rows travel, without their text; then rows sharing a
+post id are merged (a post that sits in two dump files, or in a file that landed
+twice, is one post).
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from botscope.functions.tags import post_tags
 from botscope.functions.times import parse_iso_time
-from botscope.session import bounded_broadcast
 
 # Search conditions of the collector: posts since this UTC day, in this
 # language, with at least this many replies, likes and retweets each.
@@ -29,10 +28,6 @@ MIN_RETWEETS = 5
 # Rows kept per keyword (posts) and per seed and relation (neighbourhoods).
 DEFAULT_CAP = 50_000
 
-# The keyword catalogue is a small, fixed-size list; a bound this large still
-# broadcasts cheaply and anything beyond it falls back to a shuffled join.
-MAX_BROADCAST_KEYWORDS = 100_000
-
 # Buckets used to spread one hot group over many tasks in two-stage top-n.
 TOP_N_SALT_BUCKETS = 32
 
@@ -56,27 +51,25 @@ def one_row_per(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in rest])
 
 
-def post_fields(posts: DataFrame) -> DataFrame:
-    """The post columns keyword reports use, with parsed time and author id."""
-    return posts.select(
-        F.col("id"),
-        parse_iso_time(F.col("date")).alias("posted_at"),
-        F.col("user.id").alias("author_id"),
-        F.col("rawContent"),
-        F.col("lang"),
-        F.col("replyCount").alias("reply_count"),
-        F.col("likeCount").alias("like_count"),
-        F.col("retweetCount").alias("retweet_count"),
-    )
+def report_fields() -> dict[str, Column]:
+    """The post fields keyword reports use: parsed time, author id, language and counts."""
+    return {
+        "posted_at": parse_iso_time(F.col("date")),
+        "author_id": F.col("user.id"),
+        "lang": F.col("lang"),
+        "reply_count": F.col("replyCount"),
+        "like_count": F.col("likeCount"),
+        "retweet_count": F.col("retweetCount"),
+    }
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per post id with the fields of :func:`post_fields`."""
-    return one_row_per(post_fields(posts), ["id"])
+    """One row per post id with the fields of :func:`report_fields`, without the text."""
+    return one_row_per(posts.select("id", *[c.alias(n) for n, c in report_fields().items()]), ["id"])
 
 
 def engaged(posted_at: Column | str = "posted_at") -> Column:
-    """The collector's search conditions on a row of :func:`post_fields`."""
+    """The collector's search conditions on a row of :func:`report_fields`."""
     t = F.col(posted_at) if isinstance(posted_at, str) else posted_at
     return (
         (t >= F.lit(ENGAGED_SINCE).cast("timestamp"))
@@ -101,16 +94,15 @@ def engagement_prefilter(posts: DataFrame) -> DataFrame:
     )
 
 
-def keyword_matches(posts_by_id: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Pair each post with every catalogue keyword it carries as a tag.
+def keyword_rows(posts: DataFrame, keywords: DataFrame, fields: dict[str, Column] | None = None) -> DataFrame:
+    """(keyword, id, fields...) for every post row and catalogue keyword among its tags, copies not merged.
 
-    Adds ``keyword`` to the post columns.  Each post's tags are distinct, so a
-    (keyword, post) pair occurs once.  The keyword set is broadcast when its
-    size is proven small, so the post side is never shuffled for the join.
+    The catalogue file is small, so Spark broadcasts it by its measured size and
+    the join runs where the posts are read.
     """
-    kw = bounded_broadcast(catalogue_keywords(keywords), MAX_BROADCAST_KEYWORDS)
-    tagged = posts_by_id.select("*", F.explode(post_tags("rawContent")).alias("_tag"))
-    return tagged.join(kw, tagged["_tag"] == kw["keyword"], "inner").drop("_tag")
+    fields = report_fields() if fields is None else fields
+    tagged = posts.select("id", *[c.alias(n) for n, c in fields.items()], F.explode(post_tags("rawContent")).alias("keyword"))
+    return tagged.join(catalogue_keywords(keywords), "keyword")
 
 
 def top_n_per_group(
@@ -141,15 +133,15 @@ def top_n_per_group(
     return ranked.drop("_rn")
 
 
-def matched_posts(posts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """One row per (keyword, post) match, with the merged fields of :func:`post_fields`."""
-    return keyword_matches(distinct_posts(posts), keywords)
+def matched_posts(posts: DataFrame, keywords: DataFrame, fields: dict[str, Column] | None = None) -> DataFrame:
+    """One row per (keyword, post) match, with ``fields`` (those of :func:`report_fields` by default) merged."""
+    return one_row_per(keyword_rows(posts, keywords, fields), ["keyword", "id"])
 
 
 def select_topic_posts(posts: DataFrame, keywords: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Engaged posts carrying a catalogue keyword, newest ``cap`` per keyword (ties: larger id)."""
-    candidates = distinct_posts(engagement_prefilter(posts)).where(engaged())
-    matched = keyword_matches(candidates, keywords)
+    fields = report_fields() | {"rawContent": F.col("rawContent")}
+    matched = matched_posts(engagement_prefilter(posts), keywords, fields).where(engaged())
     kept = top_n_per_group(
         matched, ["keyword"], [F.col("posted_at").desc(), F.col("id").desc()], cap, salt_col="id"
     )

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botscope.operators.graph import (
+    account_relation,
     audience_overlap,
     capped_neighbourhoods,
-    clean_edges,
     component_sizes,
     connected_components,
     degree_histogram,
     edge_pairs,
-    follower_relation,
     in_degrees,
     mutual_pairs,
     neighbourhood_sizes,
@@ -30,7 +29,7 @@ from botscope.operators.graph import (
 )
 from botscope.operators.topics import DEFAULT_CAP
 from botscope.plans.topics import SELECT_TOPIC_TWEETS_SQL, topic_selection
-from botscope.session import fresh_path, stored, use_utc
+from botscope.session import fresh_path, use_utc, written
 from botscope.sources.dumps import write_neighbourhoods
 from botscope.sources.tables import read_table
 
@@ -46,19 +45,19 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _seeds(spark: SparkSession, tables_dir: str, selection_cap: int = DEFAULT_CAP) -> DataFrame:
-    """Keyword authors of the keyword selection, written once to the checkpoint folder.
+    """Keyword authors of the keyword selection, written once as a table.
 
-    Every relation joins against the same small seed set; storing it ends the
-    selection's lineage so the keyword search runs once per job.
+    The keyword search then runs once per job, and Spark knows the table's size:
+    it broadcasts a small seed set and shuffles a large one.
     """
-    return stored(seeds_of(topic_selection(spark, tables_dir, selection_cap)))
+    return written(seeds_of(topic_selection(spark, tables_dir, selection_cap)), "seeds")
 
 
 def _relations(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     seeds = _seeds(spark, tables_dir)
     rels = relations(
         seeds,
-        clean_edges(_table(spark, tables_dir, "follows")),
+        _table(spark, tables_dir, "follows"),
         _table(spark, tables_dir, "accounts"),
         _table(spark, tables_dir, "posts"),
     )
@@ -86,8 +85,7 @@ def seed_neighbourhood_sizes(spark: SparkSession, tables_dir: str, cap: int = DE
 
 def approx_distinct_followers_per_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct followers of each seed (profile not required), from HyperLogLog sketches."""
-    edges = _table(spark, tables_dir, "follows").where("follower_id <> followee_id")  # the sketch ignores repeats
-    rel = follower_relation(_seeds(spark, tables_dir), edges)
+    rel = account_relation(_seeds(spark, tables_dir), _table(spark, tables_dir, "follows"), "followers", distinct=False)
     return rel.groupBy("keyword", "seed_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("related_id", 14)).cast("double").alias("followers_estimate")
     )
@@ -95,13 +93,13 @@ def approx_distinct_followers_per_seed(spark: SparkSession, tables_dir: str) ->
 
 def follower_overlap_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared audience and Jaccard similarity for each pair of keywords."""
-    return audience_overlap(_seeds(spark, tables_dir), edge_pairs(_table(spark, tables_dir, "follows")))
+    return audience_overlap(_seeds(spark, tables_dir), _table(spark, tables_dir, "follows"))
 
 
 def two_hop_following(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts within two follow hops of any keyword author, with the smallest hop count."""
     seeds = _seeds(spark, tables_dir).select("seed_id")
-    return two_hop_reach(seeds, edge_pairs(_table(spark, tables_dir, "follows")))
+    return two_hop_reach(seeds, _table(spark, tables_dir, "follows"))
 
 
 def mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Model jobs: train and evaluate the bot classifier, score feature tables, and report.
 
-The forest is fitted on the training split of the labelled corpus and stored
-under the shared folder; every scoring job loads the stored model.  Within one
-application a corpus folder is trained once and its stored model reused.
+The forest is fitted on the training split of the labelled corpus.  Every scoring
+job and report takes ``model_path``, the folder of a stored model, and then fits
+nothing; without it the job fits a new model on the corpus as it is now.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botscope.operators.features import account_features, collected_features, filter_known_age, from_collected_posts
-from botscope.operators.graph import cap_relation, clean_edges, follower_relation, seeds_of, with_profile
+from botscope.operators.graph import account_relation, cap_relation, seeds_of, with_profile
 from botscope.operators.metrics import binary_metrics, confusion, probability_calibration as calibration
 from botscope.operators.metrics import threshold_sweep as sweep
 from botscope.operators.model import (
@@ -29,12 +28,12 @@ from botscope.operators.model import (
     train_forest,
     usable_for_fitting,
 )
-from botscope.operators.topics import DEFAULT_CAP, one_row_per, select_topic_posts
+from botscope.operators.topics import DEFAULT_CAP, matched_posts, one_row_per, select_topic_posts
 from botscope.plans.corpus import build_training_corpus, labelled_corpus
 from botscope.plans.features import build_features, profile_features
 from botscope.plans.topics import topic_selection
 from botscope.schemas import NUMERIC_FEATURES
-from botscope.session import fresh_path, stored, use_utc
+from botscope.session import fresh_path, use_utc, written
 from botscope.sources.snapshots import write_snapshot
 from botscope.sources.tables import read_table, table_path
 
@@ -56,13 +55,6 @@ class TrainingRun:
     metrics: DataFrame
 
 
-_STORED: dict[tuple[str, str], TrainingRun] = {}
-
-
-def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(tables_dir)
-
-
 def labelled_test_rows(corpus: DataFrame) -> DataFrame:
     """Held-out rows with a label; every one is scored, NULL features included."""
     return corpus.where((F.col("split") == "test") & F.col(LABEL).isNotNull())
@@ -95,59 +87,59 @@ def fit_and_evaluate(spark: SparkSession, tables_dir: str, model_path: str | Non
     return TrainingRun(path, counts.n, test_rows, counts.n - counts.usable, metrics)
 
 
-def training_run(spark: SparkSession, tables_dir: str) -> TrainingRun:
-    """The application's training run for a corpus folder, fitted on first use."""
-    key = _key(spark, tables_dir)
-    if key not in _STORED:
-        _STORED[key] = fit_and_evaluate(spark, tables_dir)
-    return _STORED[key]
-
-
-def stored_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """Load the stored model trained on the corpus in ``tables_dir``."""
-    return load_model(training_run(spark, tables_dir).model_path)
+def model_for(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The model stored at ``model_path``, or a new one fitted on the corpus in ``tables_dir``."""
+    if model_path:
+        return load_model(model_path)
+    return train_forest(build_training_corpus(spark, tables_dir).where(F.col("split") == "train"))
 
 
-def _test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = stored_model(spark, tables_dir)
+def _test_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Held-out rows scored with the stored model, or with one fitted on the same copy of the corpus."""
+    if model_path:
+        return scored_rows(load_model(model_path), labelled_test_rows(labelled_corpus(spark, tables_dir)))
     corpus = build_training_corpus(spark, tables_dir)
-    return scored_rows(model, labelled_test_rows(corpus))
+    return scored_rows(train_forest(corpus.where(F.col("split") == "train")), labelled_test_rows(corpus))
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit on the training corpus, save the model when a path is given, report seven metrics."""
-    if model_path:
-        run = fit_and_evaluate(spark, tables_dir, model_path)
-    else:
-        run = training_run(spark, tables_dir)
-    return run.metrics
+    """Fit on the training corpus, store the model (at ``model_path`` when given), report seven metrics."""
+    return fit_and_evaluate(spark, tables_dir, model_path).metrics
+
 
+def train_on_all_labels(spark: SparkSession, tables_dir: str, model_path: str) -> None:
+    """Fit the forest on every labelled row, held-out datasets included, and store it at ``model_path``.
+
+    For a model that is to be used rather than measured: no labelled row is left to test it on.
+    """
+    save_model(train_forest(build_training_corpus(spark, tables_dir)), model_path)
 
-def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def confusion_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out rows per (true label, predicted label)."""
-    c = confusion(_test_scores(spark, tables_dir), label=LABEL)
+    c = confusion(_test_scores(spark, tables_dir, model_path), label=LABEL)
     return c.select(F.col("label").alias("bot"), "prediction", "rows")
 
 
-def per_dataset_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def per_dataset_evaluation(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The seven metrics for each held-out dataset, in one pass."""
-    return binary_metrics(_test_scores(spark, tables_dir), keys=["dataset"], score="bot_probability", label=LABEL)
+    return binary_metrics(_test_scores(spark, tables_dir, model_path), keys=["dataset"], score="bot_probability", label=LABEL)
 
 
-def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_importances(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Normalised impurity importance of each of the 19 model features, by vector slot."""
-    rows = importances(stored_model(spark, tables_dir))
+    rows = importances(model_for(spark, tables_dir, model_path))
     return spark.createDataFrame(rows, "slot int, feature string, importance double")
 
 
-def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def probability_calibration(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Observed bot share per tenth of predicted bot probability on held-out rows."""
-    return calibration(_test_scores(spark, tables_dir))
+    return calibration(_test_scores(spark, tables_dir, model_path))
 
 
-def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Bot-class precision, recall and F1 at probability thresholds 0.1 to 0.9."""
-    return sweep(_test_scores(spark, tables_dir))
+    return sweep(_test_scores(spark, tables_dir, model_path))
 
 
 def detect_bots_in(model: PipelineModel, features: DataFrame, dst: str | None = None) -> DataFrame:
@@ -158,11 +150,13 @@ def detect_bots_in(model: PipelineModel, features: DataFrame, dst: str | None =
     return predictions
 
 
-def detect_bots(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
-    """(id, prediction) for every row of the collected feature table, with the stored model."""
+def detect_bots(
+    spark: SparkSession, tables_dir: str, dst: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """(id, prediction) for every row of the collected feature table."""
     use_utc(spark)
     features = collected_features(read_table(spark, tables_dir, "posts"))
-    return detect_bots_in(stored_model(spark, tables_dir), features, dst)
+    return detect_bots_in(model_for(spark, tables_dir, model_path), features, dst)
 
 
 def refresh_predictions(
@@ -170,6 +164,7 @@ def refresh_predictions(
     tables_dir: str,
     features_dst: str | None = None,
     predictions_dst: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Daily refresh: rebuild the feature table from all posts and replace the predictions.
 
@@ -180,13 +175,13 @@ def refresh_predictions(
     features_dst = features_dst or fresh_path(spark, "features")
     predictions_dst = predictions_dst or fresh_path(spark, "predictions")
     features = build_features(spark, table_path(tables_dir, "posts"), features_dst)
-    detect_bots_in(stored_model(spark, tables_dir), features, predictions_dst)
+    detect_bots_in(model_for(spark, tables_dir, model_path), features, predictions_dst)
     return spark.read.parquet(predictions_dst)
 
 
-def prediction_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_consensus(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """One verdict per account from its observation-level predictions (NULL on an exact tie)."""
-    p = detect_bots(spark, tables_dir)
+    p = detect_bots(spark, tables_dir, model_path=model_path)
     per_id = p.groupBy("id").agg(
         F.count(F.lit(1)).alias("observations"), F.count_if(F.col("prediction") == 1.0).alias("bot_votes")
     )
@@ -197,17 +192,19 @@ def prediction_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_id.withColumn("verdict", verdict)
 
 
-def _profile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = stored_model(spark, tables_dir)
+def _profile_scores(spark: SparkSession, tables_dir: str, model_path: str | None) -> DataFrame:
+    model = model_for(spark, tables_dir, model_path)
     return score_accounts(model, profile_features(spark, tables_dir))
 
 
-def score_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_neighbourhoods(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """(id, prediction) for every fetched profile with a known age."""
-    return prediction_rows(_profile_scores(spark, tables_dir))
+    return prediction_rows(_profile_scores(spark, tables_dir, model_path))
 
 
-def topic_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
+def topic_bot_share(
+    spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP, model_path: str | None = None
+) -> DataFrame:
     """Per keyword, the share of selected posts whose author observation is predicted a bot.
 
     Each selected post is featurised from its own author snapshot; posts whose
@@ -215,10 +212,12 @@ def topic_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP
     """
     use_utc(spark)
     posts = read_table(spark, tables_dir, "posts")
-    kept = select_topic_posts(posts, read_table(spark, tables_dir, "keywords"), cap).select("keyword", "id")
-    obs = from_collected_posts(posts.withColumnRenamed("id", "post_id"), keep=["post_id"]).where(F.col("id").isNotNull())
+    kept = written(select_topic_posts(posts, read_table(spark, tables_dir, "keywords"), cap).select("keyword", "id"), "topic-ids")
+    ids = kept.select(F.col("id").alias("post_id")).distinct()
+    chosen = posts.withColumnRenamed("id", "post_id").join(ids, "post_id", "left_semi")
+    obs = from_collected_posts(chosen, keep=["post_id"]).where(F.col("id").isNotNull())
     feats = one_row_per(filter_known_age(account_features(obs, keep=["post_id"])), ["post_id"])
-    scored = score_accounts(stored_model(spark, tables_dir), feats).select("post_id", "prediction")
+    scored = score_accounts(model_for(spark, tables_dir, model_path), feats).select("post_id", "prediction")
     j = kept.join(scored, kept["id"] == scored["post_id"], "inner")
     out = j.groupBy("keyword").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("prediction") == 1.0).alias("bot_posts")
@@ -226,13 +225,15 @@ def topic_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP
     return out.withColumn("share", F.col("bot_posts") / F.col("posts"))
 
 
-def neighbourhood_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
+def neighbourhood_bot_share(
+    spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP, model_path: str | None = None
+) -> DataFrame:
     """Per keyword author, the share of its capped, scored followers predicted to be bots."""
     use_utc(spark)
-    seeds = stored(seeds_of(topic_selection(spark, tables_dir)))
-    edges = clean_edges(read_table(spark, tables_dir, "follows"))
-    followers = cap_relation(with_profile(follower_relation(seeds, edges), read_table(spark, tables_dir, "accounts")), cap)
-    scored = _profile_scores(spark, tables_dir).select(F.col("id").alias("_pid"), "prediction")
+    seeds = written(seeds_of(topic_selection(spark, tables_dir)), "seeds")
+    followers = account_relation(seeds, read_table(spark, tables_dir, "follows"), "followers")
+    followers = cap_relation(with_profile(followers, read_table(spark, tables_dir, "accounts")), cap)
+    scored = _profile_scores(spark, tables_dir, model_path).select(F.col("id").alias("_pid"), "prediction")
     j = followers.join(scored, followers["related_id"].cast("string") == scored["_pid"], "inner")
     out = j.groupBy("keyword", "seed_id").agg(
         F.count(F.lit(1)).alias("followers"), F.count_if(F.col("prediction") == 1.0).alias("bot_followers")
@@ -240,6 +241,47 @@ def neighbourhood_bot_share(spark: SparkSession, tables_dir: str, cap: int = DEF
     return out.withColumn("share", F.col("bot_followers") / F.col("followers"))
 
 
+def compare_stored_models(spark: SparkSession, tables_dir: str, current: str, candidate: str) -> DataFrame:
+    """How often two stored models agree on the collected accounts, before one replaces the other.
+
+    ``current`` and ``candidate`` are model folders.  One row per pair of predictions
+    that occurs, with its feature rows and its distinct accounts.
+    """
+    use_utc(spark)
+    both = collected_features(read_table(spark, tables_dir, "posts"))
+    for name, path in (("current", current), ("candidate", candidate)):
+        both = scored_rows(load_model(path), both).withColumnRenamed("prediction", name).drop("bot_probability")
+    return both.groupBy("current", "candidate").agg(
+        F.count(F.lit(1)).alias("observations"), F.count_distinct("id").alias("accounts")
+    )
+
+
+def keyword_account_report(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per keyword: accounts posting about it, how many are bots, and the bots' share of posts and likes.
+
+    An account has one verdict, taken over all its observations; it is unclear when
+    its votes tie or none of its observations has a known age.
+    """
+    use_utc(spark)
+    posts = read_table(spark, tables_dir, "posts").where(F.col("user").isNotNull())
+    matches = matched_posts(posts, read_table(spark, tables_dir, "keywords"), {"account": F.col("user.id_str"), "likes": F.col("likeCount")})
+    per_account = matches.groupBy("keyword", "account").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("likes").alias("likes")
+    )
+    verdicts = prediction_consensus(spark, tables_dir, model_path).select(F.col("id").alias("account"), "verdict")
+    judged = per_account.join(verdicts, "account", "left")
+    bot = F.col("verdict") == 1.0
+    return judged.groupBy("keyword").agg(
+        F.count("account").alias("accounts"),
+        F.count_if(bot).alias("bot_accounts"),
+        F.count_if(F.col("verdict").isNull() & F.col("account").isNotNull()).alias("unclear_accounts"),
+        F.sum("posts").alias("posts"),
+        F.coalesce(F.sum(F.when(bot, F.col("posts"))), F.lit(0)).alias("bot_posts"),
+        F.sum("likes").alias("likes"),
+        F.coalesce(F.sum(F.when(bot, F.col("likes"))), F.lit(0)).alias("bot_likes"),
+    )
+
+
 def _long_features(features: DataFrame) -> DataFrame:
     """(feature, value) rows of the numeric feature columns, NULLs dropped."""
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in NUMERIC_FEATURES])

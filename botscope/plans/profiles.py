@@ -120,11 +120,20 @@ def handle_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("posted_at").isNotNull())
         .distinct()
     )
-    w = Window.partitionBy("author_id").orderBy("posted_at", "username")
-    prev = obs.withColumn("old_username", F.lag("username").over(w)).withColumn("_n", F.row_number().over(w))
-    changed = prev.where((F.col("_n") > 1) & ~F.col("old_username").eqNullSafe(F.col("username")))
+    # Days are compared within, then each day's first observation with the last one before that day.
+    obs = obs.withColumn("day", F.to_date("posted_at"))
+    within_day = Window.partitionBy("author_id", "day").orderBy("posted_at", "username")
+    now = F.struct("posted_at", "username")
+    steps = obs.select("author_id", now.alias("now"), F.lag(now).over(within_day).alias("before"))
+    days = obs.groupBy("author_id", "day").agg(F.min(now).alias("now"), F.max(now).alias("last"))
+    by_day = Window.partitionBy("author_id").orderBy("day")
+    steps = steps.unionByName(days.select("author_id", "now", F.lag("last").over(by_day).alias("before")))
+    changed = steps.where(F.col("before").isNotNull() & ~F.col("before.username").eqNullSafe(F.col("now.username")))
     return changed.select(
-        "author_id", F.col("posted_at").alias("changed_at"), "old_username", F.col("username").alias("new_username")
+        "author_id",
+        F.col("now.posted_at").alias("changed_at"),
+        F.col("before.username").alias("old_username"),
+        F.col("now.username").alias("new_username"),
     )
 
 

@@ -21,10 +21,9 @@ from botscope.operators.topics import (
     distinct_posts,
     engaged,
     heavy_tags,
-    keyword_matches,
     keyword_pairs,
+    keyword_rows,
     matched_posts,
-    post_fields,
     posts_per_keyword,
     select_topic_posts,
     top_n_per_group,
@@ -138,7 +137,8 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("like_count").cast("bigint").alias("likes"),
     )
     kws = (
-        keyword_matches(by_id, _keywords(spark, tables_dir))
+        _matches(spark, tables_dir)
+        .where(F.col("author_id").isNotNull())
         .select("author_id", "keyword")
         .distinct()
         .groupBy("author_id")
@@ -182,7 +182,7 @@ def approx_distinct_authors_per_keyword(spark: SparkSession, tables_dir: str, rs
     Copies of a post need no merging here (they share the author), so matches
     flow straight into per-task sketches that are merged per keyword.
     """
-    m = keyword_matches(post_fields(_posts(spark, tables_dir)), _keywords(spark, tables_dir))
+    m = keyword_rows(_posts(spark, tables_dir), _keywords(spark, tables_dir), {"author_id": F.col("user.id")})
     m = m.where(F.col("author_id").isNotNull())
     return m.groupBy("keyword").agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("authors_estimate"))
 

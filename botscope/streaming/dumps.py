@@ -10,22 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from botscope import schemas
 from botscope.functions.paths import topic_from_path
 from botscope.functions.tags import post_tags
 from botscope.functions.times import parse_iso_time
 from botscope.operators.features import account_features, filter_known_age, from_collected_posts
-from botscope.operators.model import load_model, prediction_rows, score_accounts
+from botscope.operators.model import prediction_rows, score_accounts
 from botscope.operators.topics import catalogue_keywords
 from botscope.schemas import FEATURE_COLUMNS
-from botscope.session import bounded_broadcast, use_utc
+from botscope.session import use_utc
 from botscope.sources.tables import read_table, table_path
 from botscope.streaming.common import latest_rows, locations, run_change_log, run_to_files, stream_files
-from botscope.streaming.state import NEW_AUTHOR_SCHEMA, first_sighting
-
-MAX_BROADCAST_KEYWORDS = 100_000
 
 
 def landed_posts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,10 +64,10 @@ def stream_score_dumps(
     The model is loaded once per run (``model_path``, else the model trained on
     the labelled corpus in ``tables_dir``).
     """
-    from botscope.plans.model import training_run
+    from botscope.plans.model import model_for
 
     sink, checkpoint = locations(spark, "stream-scores", sink, checkpoint)
-    model = load_model(model_path or training_run(spark, tables_dir).model_path)
+    model = model_for(spark, tables_dir, model_path)
     feats = new_feature_rows(landed_posts(spark, tables_dir, max_files_per_trigger))
     run_to_files(prediction_rows(score_accounts(model, feats)), sink, checkpoint)
     return spark.read.parquet(sink).select("id", "prediction")
@@ -96,7 +92,7 @@ def stream_keyword_hourly_counts(
         F.col("posted_at").isNotNull()
     )
     once = timed.dropDuplicates(["id"])
-    kw = bounded_broadcast(catalogue_keywords(read_table(spark, tables_dir, "keywords")), MAX_BROADCAST_KEYWORDS)
+    kw = catalogue_keywords(read_table(spark, tables_dir, "keywords"))
     tagged = once.select("id", "posted_at", F.explode(post_tags("rawContent")).alias("tag"))
     matched = tagged.join(kw, tagged["tag"] == kw["keyword"], "inner")
     counts = matched.groupBy("keyword", F.date_trunc("hour", "posted_at").alias("hour_start")).agg(
@@ -114,22 +110,22 @@ def stream_new_authors(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Each (topic, author) pair once, when it first appears in a landed dump file.
+    """Each (topic, author) pair of the landed dump files with the earliest landing of its rows.
 
-    The set of pairs already emitted is the query state, so a pair is emitted
-    once across restarts; files taken in landing order give each pair its
-    earliest landing time.
+    ``sink`` receives every pair once, when it first appears, to feed the
+    neighbourhood crawl.  Files may land in any order, so the landing times are a
+    running minimum beside it, in ``<sink>-landed``.
     """
     sink, checkpoint = locations(spark, "new-authors", sink, checkpoint)
     posts = landed_posts(spark, tables_dir, max_files_per_trigger)
-    pairs = posts.where(F.col("user").isNotNull() & F.col("user.id").isNotNull()).select(
+    seen = posts.where(F.col("user.id").isNotNull()).select(
         topic_from_path("source_file").alias("topic"), F.col("user.id").alias("author_id"), "landed_at"
     )
-    firsts = pairs.groupBy("topic", "author_id").applyInPandasWithState(
-        first_sighting, NEW_AUTHOR_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    run_to_files(firsts, sink, checkpoint)
-    return spark.read.schema(NEW_AUTHOR_SCHEMA).parquet(sink)
+    run_to_files(seen.select("topic", "author_id").dropDuplicates(), sink, f"{checkpoint}/new")
+    firsts = seen.groupBy("topic", "author_id").agg(F.min("landed_at").alias("first_landed_at"))
+    run_change_log(firsts, f"{sink}-landed", f"{checkpoint}/landed")
+    schema = spark.createDataFrame([], "topic string, author_id bigint, first_landed_at timestamp").schema
+    return latest_rows(spark, f"{sink}-landed", ["topic", "author_id"], schema.names, schema)
 
 
 # DuckDB reference statements of the final stream results.

@@ -51,15 +51,3 @@ def track_runs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     elif state.exists:
         state.remove()
     yield pd.DataFrame(rows, columns=["partition", "first_offset", "last_offset", "key", "messages"])
-
-
-NEW_AUTHOR_SCHEMA = "topic string, author_id bigint, first_landed_at timestamp"
-
-
-def first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a (topic, author) pair the first time it is seen, with its earliest landing in that batch."""
-    if state.exists:
-        return
-    first = min(b["landed_at"].min() for b in batches)
-    state.update((True,))
-    yield pd.DataFrame({"topic": [key[0]], "author_id": [key[1]], "first_landed_at": [first]})

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from botscope.operators.metrics import binary_metrics
-from botscope.operators.model import load_model, save_model
+from botscope.operators.model import load_model
 from botscope.plans import model as M
 from botscope.plans.corpus import labelled_corpus
 
@@ -46,7 +46,7 @@ def test_metrics_with_ties_and_one_class(spark):
 
 
 def test_training_report_and_laws(spark, medium):
-    run = M.training_run(spark, medium)
+    run = M.fit_and_evaluate(spark, medium)
     values = {r.metric: r.value for r in run.metrics.collect()}
     assert set(values) == {"areaUnderROC", "areaUnderPR", "accuracy", "weightedPrecision", "weightedRecall", "f1", "weightedFMeasure"}
     assert all(0.0 <= v <= 1.0 for v in values.values())
@@ -57,7 +57,9 @@ def test_training_report_and_laws(spark, medium):
 
 
 def test_scoring_laws(spark, medium, tmp_path):
-    model = M.stored_model(spark, medium)
+    path = str(tmp_path / "model")
+    M.train_and_evaluate(spark, medium, path)
+    model = load_model(path)
     from botscope.operators.features import collected_features
     from botscope.sources.tables import read_table
 
@@ -67,12 +69,23 @@ def test_scoring_laws(spark, medium, tmp_path):
         (F.abs(F.col("p")[0] + F.col("p")[1] - 1.0) > 1e-9) | ((F.col("p")[1] > 0.5) != (F.col("prediction") == 1.0))
     )
     assert bad.count() == 0
-    preds = M.detect_bots(spark, medium)
+    preds = M.detect_bots(spark, medium, model_path=path)
     assert preds.count() == feats.count()
-    path = str(tmp_path / "model")
-    save_model(model, path)
-    again = M.detect_bots_in(load_model(path), feats)
-    assert preds.exceptAll(again).count() == 0
+    assert preds.exceptAll(M.detect_bots(spark, medium)).count() == 0  # a new fit on the same rows gives the same trees
+
+
+def test_a_stored_model_is_scored_without_a_fit(spark, small, tmp_path, monkeypatch):
+    current, candidate = str(tmp_path / "current"), str(tmp_path / "candidate")
+    M.train_and_evaluate(spark, small, current)
+    M.train_on_all_labels(spark, small, candidate)
+    monkeypatch.setattr(M, "train_forest", None)  # any fit from here on fails
+    votes = {r.prediction: r["count"] for r in M.detect_bots(spark, small, model_path=current).groupBy("prediction").count().collect()}
+    pairs = M.compare_stored_models(spark, small, current, candidate).collect()
+    assert {v: sum(r.observations for r in pairs if r.current == v) for v in votes} == votes
+    assert all(r.current == r.candidate for r in M.compare_stored_models(spark, small, current, current).collect())
+    assert M.refresh_predictions(spark, small, model_path=current).count() == sum(votes.values())
+    report = M.keyword_account_report(spark, small, current).collect()
+    assert report and all(r.bot_accounts + r.unclear_accounts <= r.accounts and r.bot_posts <= r.posts for r in report)
 
 
 def test_importances_and_reports(spark, medium):
