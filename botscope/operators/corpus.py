@@ -90,13 +90,13 @@ def labelled_observations(
     csv_posts: DataFrame,
     flat_profiles: DataFrame,
     nested_profiles: DataFrame,
-    labels: DataFrame,
+    bot_labels: DataFrame,
 ) -> DataFrame:
     """Every labelled observation of the three layouts, before any age filter."""
     return (
         csv_observations(csv_accounts, csv_posts)
-        .unionByName(flat_observations(flat_profiles, labels))
-        .unionByName(nested_observations(nested_profiles, labels))
+        .unionByName(flat_observations(flat_profiles, bot_labels))
+        .unionByName(nested_observations(nested_profiles, bot_labels))
     )
 
 

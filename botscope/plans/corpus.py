@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from botscope.operators.corpus import FLAT_DATASET, TEST_DATASETS, corpus_rows, labelled_observations
 from botscope.operators.features import filter_known_age
 from botscope.plans.features import AGE_SQL, FEATURE_SELECT_SQL
 from botscope.session import fresh_path, use_utc
+from botscope.sources.labelled import read_labelled_sets
 from botscope.sources.snapshots import write_snapshot
 from botscope.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SPLITS = ("train", "test")
 
 
@@ -34,10 +40,35 @@ def build_training_corpus(spark: SparkSession, tables_dir: str, dst: str | None
     One pass over the inputs produces both tables; readers of one split prune
     the other's files.  Returns the written corpus.
     """
+    return _write_corpus(labelled_corpus(spark, tables_dir), dst)
+
+
+def _write_corpus(corpus: DataFrame, dst: str | None) -> DataFrame:
+    spark = corpus.sparkSession
     dst = dst or fresh_path(spark, "corpus")
-    write_snapshot(labelled_corpus(spark, tables_dir), dst, partition_by=["split"])
-    stored = spark.read.parquet(dst)
-    return stored.select(*[c for c in stored.columns if c != "split"], "split")
+    write_snapshot(corpus, dst, partition_by=["split"])
+    columns = [f for f in corpus.schema.fields if f.name != "split"] + [corpus.schema["split"]]
+    stored = spark.read.schema(StructType(columns)).parquet(dst)
+    for row in split_row_counts_of(stored).collect():
+        log.info("%s rows: %d, bots: %d", row.split, row.rows, row.bots)
+    return stored
+
+
+def corpus_from_raw_files(
+    spark: SparkSession,
+    csv_sets: dict[str, str],
+    flat_sets: dict[str, str],
+    nested_sets: dict[str, str],
+    dst: str | None = None,
+) -> DataFrame:
+    """Write the corpus from the datasets' own CSV, JSON and TSV files, as :func:`build_training_corpus` does.
+
+    Each argument maps dataset names to folders, laid out as
+    :func:`botscope.sources.labelled.read_labelled_sets` describes.
+    """
+    use_utc(spark)
+    observations = labelled_observations(**read_labelled_sets(spark, csv_sets, flat_sets, nested_sets))
+    return _write_corpus(filter_known_age(corpus_rows(observations)), dst)
 
 
 def split_row_counts_of(corpus: DataFrame) -> DataFrame:

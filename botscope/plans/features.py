@@ -11,7 +11,7 @@ from botscope.operators.features import (
     from_fetched_profiles,
 )
 from botscope.session import fresh_path, use_utc
-from botscope.sources.dumps import read_tweet_dumps
+from botscope.sources.dumps import dump_files, read_tweet_dumps, unreadable
 from botscope.sources.snapshots import refuse_own_source, write_snapshot
 from botscope.sources.tables import read_table, table_path
 
@@ -22,13 +22,16 @@ def posts_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collected_features(read_table(spark, tables_dir, "posts"))
 
 
-def build_features(spark: SparkSession, source: str, dst: str, layout: str = "parquet") -> DataFrame:
+def build_features(
+    spark: SparkSession, source: str, dst: str, layout: str = "parquet", quarantine: str | None = None
+) -> DataFrame:
     """Turn collected posts at ``source`` into the feature table at ``dst``.
 
     ``layout`` is 'parquet' for a landed-post table, 'dumps' for a folder of
     JSON-array dump files or 'lines' for JSON Lines dumps; dumps are read with
-    the declared post schema, never inferred.  The table at ``dst`` is replaced,
-    and a ``dst`` equal to ``source`` is refused.  Returns the written table.
+    the declared post schema, never inferred.  Dump files that are not whole JSON
+    arrays give no rows; their paths go to ``quarantine``.  The table at ``dst`` is
+    replaced, and a ``dst`` equal to ``source`` is refused.  Returns the written table.
     """
     use_utc(spark)
     refuse_own_source(dst, source)
@@ -36,6 +39,8 @@ def build_features(spark: SparkSession, source: str, dst: str, layout: str = "pa
         posts = spark.read.parquet(source)
     else:
         posts = read_tweet_dumps(spark, source, lines=(layout == "lines"))
+    if layout == "dumps":
+        write_snapshot(unreadable(dump_files(spark.read, source)), quarantine or fresh_path(spark, "unreadable-files"))
     write_snapshot(collected_features(posts), dst, source=source)
     return spark.read.parquet(dst)
 

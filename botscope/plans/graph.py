@@ -8,7 +8,7 @@ clusters over the cleaned edge set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botscope.operators.graph import (
@@ -146,7 +146,46 @@ def observed_vs_claimed_followers(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def follower_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followers gained, lost and held per account and month in which any came or went.
+
+    Follows of unknown start count as held from the beginning, never as gained.
+    Starting a running follow, or ending one that is not running, changes nothing.
+    """
+    pair = [F.col("followee_id"), F.col("follower_id")]
+    starts = _table(spark, tables_dir, "follows").select(*pair, F.col("followed_at").alias("at"), F.lit(1).alias("change"))
+    ends = _table(spark, tables_dir, "unfollows").select(*pair, F.col("unfollowed_at").alias("at"), F.lit(-1).alias("change"))
+    events = starts.unionByName(ends).where("followee_id <> follower_id")
+    in_time = Window.partitionBy("followee_id", "follower_id").orderBy(F.col("at").asc_nulls_first(), F.col("change").desc())
+    real = events.withColumn("_before", F.lag("change", 1, -1).over(in_time)).where("change <> _before")
+    months = real.groupBy("followee_id", F.trunc("at", "month").alias("month")).agg(
+        F.count_if(F.col("change") == 1).alias("gained"), F.count_if(F.col("change") == -1).alias("lost")
+    )
+    so_far = Window.partitionBy("followee_id").orderBy(F.col("month").asc_nulls_first())
+    held = months.withColumn("followers", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+    return held.where(F.col("month").isNotNull())
+
+
 # DuckDB reference statements.
+FOLLOWER_HISTORY_SQL = """
+WITH e AS (
+  SELECT followee_id, follower_id, followed_at AS t, 1 AS change FROM follows
+  UNION ALL SELECT followee_id, follower_id, unfollowed_at, -1 FROM unfollows
+),
+r AS (
+  SELECT * FROM (
+    SELECT *, lag(change, 1, -1) OVER (PARTITION BY followee_id, follower_id ORDER BY t NULLS FIRST, change DESC) AS before
+    FROM e WHERE followee_id <> follower_id
+  ) WHERE change <> before
+),
+m AS (
+  SELECT followee_id, CAST(date_trunc('month', t) AS DATE) AS month, count(*) FILTER (WHERE change = 1) AS gained,
+    count(*) FILTER (WHERE change = -1) AS lost FROM r WHERE t IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.*, (SELECT sum(change) FROM r WHERE r.followee_id = m.followee_id
+             AND (t IS NULL OR date_trunc('month', t) <= m.month)) AS followers FROM m
+"""
+
 EDGES_SQL = "SELECT DISTINCT follower_id, followee_id FROM follows WHERE follower_id <> followee_id"
 
 TIMED_EDGES_SQL = """

@@ -14,6 +14,7 @@ TABLES = [
     "posts",
     "accounts",
     "follows",
+    "unfollows",
     "csv_accounts",
     "csv_posts",
     "flat_profiles",

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from botscope.functions.paths import topic_from_path
 from botscope.functions.times import parse_iso_time
+from botscope.operators.messages import is_json_object
 from botscope.operators.metrics import curve_areas
 from botscope.plans.graph import approx_distinct_followers_per_seed
 from botscope.plans.topics import select_topic_tweets
-from botscope.sources.dumps import read_tweet_dumps
+from botscope.sources.dumps import dump_files, file_posts, read_tweet_dumps, unreadable
 from botscope.streaming.relay import new_file_elements
 
 
@@ -21,6 +22,21 @@ def test_indented_json_arrays_give_one_row_per_element(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(1, 0, "My Coin"), (2, 1, "My Coin")]
 
 
+def test_whole_files_only(spark, tmp_path):
+    texts = {"ok": '[{"id": 1}]', "cut": '[{"id": 2}, {"id"', "more": '[{"id": 3}] x', "two": '[{"id": 4}], [{"id": 5}]', "object": '{"id": 6}'}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    files = dump_files(spark.read, str(tmp_path))
+    assert [r.id for r in file_posts(files).collect()] == [1]
+    assert sorted(r.f for r in unreadable(files).select(topic_from_path("source_file").alias("f")).collect()) == ["cut", "more", "object", "two"]
+
+
+def test_only_one_json_object_is_a_message_value(spark):
+    values = ['{"id": 1}', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1', "[1]", "7", ""]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(is_json_object(F.col("v"))).collect()
+    assert [bool(r[0]) for r in got] == [True] + [False] * 7
+
+
 def test_elements_are_sent_once_in_any_landing_order(spark, tmp_path):
     source, fields = tmp_path / "in", "source_file string, file_pos int, landed_at timestamp"
     landed = [("e", "2024-05-01"), ("d", "2024-03-01"), ("c", "2023-01-01"), ("e", "2024-06-20")]  # late, then again

@@ -56,3 +56,9 @@ def test_quarantine_takes_malformed_values(spark):
     decoded = decode(df)
     assert sorted(r.offset for r in quarantined(decoded).collect()) == [1, 3]
     assert [r.offset for r in decoded.where("parsed_ok").collect()] == [0]
+
+
+def test_runs_that_cross_offset_ranges_are_joined(spark, small, monkeypatch):
+    monkeypatch.setattr("botscope.operators.messages.RANGE_OFFSETS", 3)
+    compare_with_sql(M.message_runs_batch(spark, small), small, M.MESSAGE_RUNS_SQL)
+    compare_with_sql(M.idle_periods(spark, small), small, M.IDLE_PERIODS_SQL)
