@@ -82,7 +82,7 @@ def fit_and_evaluate(spark: SparkSession, tables_dir: str, model_path: str | Non
     model = train_forest(train)
     path = model_path or fresh_path(spark, "model")
     save_model(model, path)
-    scored = scored_rows(model, test)
+    scored = written(scored_rows(model, test).select(LABEL, "bot_probability", "prediction"), "test-scores")
     metrics = binary_metrics(scored, score="bot_probability", label=LABEL)
     return TrainingRun(path, counts.n, test_rows, counts.n - counts.usable, metrics)
 
