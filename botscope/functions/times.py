@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Service time layouts, read after the leading weekday is cut off: Spark's
-# parser rejects the day-of-week field, and the weekday adds nothing.
+# Service time layouts, read after the leading weekday: Spark's parser rejects the
+# day-of-week field, so its shape is tested apart.
+WEEKDAY = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 API_TIME_FORMAT = "MMM d HH:mm:ss Z yyyy"  # 'Mon Jan 02 03:04:05 +0000 2023'
 ZONELESS_TIME_FORMAT = "MMM d HH:mm:ss yyyy"  # 'Mon Jan 02 03:04:05 2023', read in UTC
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"  # '2023-01-02 03:04:05', read in UTC
@@ -23,6 +24,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _after_weekday(c: Column | str, layout: str) -> Column:
+    text = F.trim(_col(c))
+    return F.when(text.rlike(WEEKDAY), F.try_to_timestamp(F.regexp_replace(text, WEEKDAY, ""), F.lit(layout)))
+
+
 def parse_iso_time(c: Column | str) -> Column:
     """ISO-8601 text (any offset) or 'yyyy-MM-dd HH:mm:ss' read in the session zone.
 
@@ -33,12 +39,12 @@ def parse_iso_time(c: Column | str) -> Column:
 
 def parse_api_time(c: Column | str) -> Column:
     """'EEE MMM dd HH:mm:ss Z yyyy' text such as 'Mon Jan 02 03:04:05 +0000 2023'."""
-    return F.try_to_timestamp(F.substring(F.trim(_col(c)), 5, 64), F.lit(API_TIME_FORMAT))
+    return _after_weekday(c, API_TIME_FORMAT)
 
 
 def parse_zoneless_time(c: Column | str) -> Column:
     """'EEE MMM dd HH:mm:ss yyyy' text with no zone, read in the session zone (UTC)."""
-    return F.try_to_timestamp(F.substring(F.trim(_col(c)), 5, 64), F.lit(ZONELESS_TIME_FORMAT))
+    return _after_weekday(c, ZONELESS_TIME_FORMAT)
 
 
 def parse_csv_time(c: Column | str) -> Column:

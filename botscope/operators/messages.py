@@ -8,6 +8,8 @@ sequence-based operator here works per partition in offset order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,12 +91,11 @@ def progress(messages: DataFrame) -> DataFrame:
     )
 
 
-def _runs(messages: DataFrame, run_key: Column) -> DataFrame:
-    """Maximal runs of equal ``run_key`` per partition in offset order.
+def run_pieces(messages: DataFrame, run_key: Column) -> DataFrame:
+    """Runs of equal ``run_key`` per partition in offset order, cut at the ends of offset ranges.
 
-    Runs are found within ranges of offsets, so a partition's messages are never
-    sorted in one task.  Only the first and last run of a range can continue in a
-    neighbouring range; these few are joined up afterwards.
+    Working in ranges, no task sorts a whole partition.  ``is_edge`` marks the first
+    and last piece of a range, the only ones that can continue in a neighbouring range.
     """
     run = Window.partitionBy("partition", "_range").orderBy("offset")
     same = Window.partitionBy("partition", "_range", "run_key").orderBy("offset")
@@ -113,14 +114,23 @@ def _runs(messages: DataFrame, run_key: Column) -> DataFrame:
         .drop("_island")
     )
     ends = keyed.groupBy("partition", "_range").agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
-    pieces = pieces.join(ends, ["partition", "_range"]).withColumn(
-        "_edge", (F.col("first_offset") == F.col("_low")) | (F.col("last_offset") == F.col("_high"))
+    is_edge = (F.col("first_offset") == F.col("_low")) | (F.col("last_offset") == F.col("_high"))
+    return pieces.join(ends, ["partition", "_range"]).select(
+        "partition", F.col("_range").alias("range"), "run_key", "first_offset", "last_offset", "messages", "started", is_edge.alias("is_edge")
     )
+
+
+def join_pieces(pieces: DataFrame, ranges: Sequence[str] = ("range",)) -> DataFrame:
+    """Whole runs from the pieces of :func:`run_pieces`; ``ranges`` are the columns that tell ranges apart.
+
+    Only edge pieces, at most two a range, are brought into order.
+    """
     columns = ["partition", "run_key", "first_offset", "last_offset", "messages", "started"]
     by_offset = Window.partitionBy("partition").orderBy("first_offset")
     # Inner runs lie between the two edge runs of their range, which then must not be joined.
-    touches = (F.lag("run_key").over(by_offset) == F.col("run_key")) & (F.lag("_range").over(by_offset) != F.col("_range"))
-    edges = pieces.where("_edge").withColumn("_new", F.when(touches, 0).otherwise(1))
+    place = F.struct(*ranges)
+    touches = (F.lag("run_key").over(by_offset) == F.col("run_key")) & (F.lag(place).over(by_offset) != place)
+    edges = pieces.where("is_edge").withColumn("_new", F.when(touches, 0).otherwise(1))
     edges = edges.withColumn("_run", F.sum("_new").over(by_offset))
     joined = edges.groupBy("partition", "run_key", "_run").agg(
         F.min("first_offset").alias("first_offset"),
@@ -128,18 +138,18 @@ def _runs(messages: DataFrame, run_key: Column) -> DataFrame:
         F.sum("messages").alias("messages"),
         F.min_by("started", "first_offset").alias("started"),
     )
-    return pieces.where("NOT _edge").select(*columns).unionByName(joined.select(*columns))
+    return pieces.where("NOT is_edge").select(*columns).unionByName(joined.select(*columns))
 
 
-def key_runs(messages: DataFrame) -> DataFrame:
-    """Runs of consecutive data messages with one key per partition; heartbeats end runs."""
-    data = _runs(messages, key_text("key")).where(F.col("run_key") != F.lit(HEARTBEAT_KEY))
+def key_runs(pieces: DataFrame, ranges: Sequence[str] = ("range",)) -> DataFrame:
+    """Runs of consecutive data messages with one key, from pieces by key; heartbeats end runs."""
+    data = join_pieces(pieces, ranges).where(F.col("run_key") != F.lit(HEARTBEAT_KEY))
     return data.select("partition", "first_offset", "last_offset", F.col("run_key").alias("key"), "messages")
 
 
 def idle_stretches(messages: DataFrame) -> DataFrame:
     """Maximal runs of consecutive heartbeats per partition, with when each began."""
-    idle = _runs(messages, is_heartbeat("key")).where("run_key")
+    idle = join_pieces(run_pieces(messages, is_heartbeat("key"))).where("run_key")
     return idle.select("partition", "first_offset", "last_offset", F.col("messages").alias("heartbeats"), "started")
 
 

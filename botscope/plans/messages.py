@@ -14,8 +14,10 @@ from botscope.operators.messages import (
     first_copies,
     idle_stretches,
     key_runs,
+    key_text,
     progress,
     quarantined,
+    run_pieces,
 )
 from botscope.session import fresh_path, use_utc
 from botscope.sources.snapshots import write_snapshot
@@ -46,7 +48,7 @@ def idle_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_runs_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive same-key data messages per partition, over the whole topic."""
-    return key_runs(_messages(spark, tables_dir))
+    return key_runs(run_pieces(_messages(spark, tables_dir), key_text("key")))
 
 
 def distinct_posts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

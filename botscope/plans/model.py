@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from botscope.operators.features import account_features, collected_features, filter_known_age, from_collected_posts
 from botscope.operators.graph import account_relation, cap_relation, seeds_of, with_profile
-from botscope.operators.metrics import binary_metrics, confusion, probability_calibration as calibration
+from botscope.operators.metrics import binary_metrics, confusion, curve_areas, probability_calibration as calibration
 from botscope.operators.metrics import threshold_sweep as sweep
 from botscope.operators.model import (
     LABEL,
@@ -115,6 +116,40 @@ def train_on_all_labels(spark: SparkSession, tables_dir: str, model_path: str) -
     save_model(train_forest(build_training_corpus(spark, tables_dir)), model_path)
 
 
+def leave_out_each_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each labelled dataset adds to the model: one forest without it, tested on held-out rows and on it.
+
+    Row 'none' is the forest fitted on all training datasets.  There is one fit per
+    dataset, so the loop is as long as the list of labelled sets.  ``test_auc`` is
+    NULL when the held-out rows have one class.
+    """
+    use_utc(spark)
+    corpus = build_training_corpus(spark, tables_dir)
+    train = corpus.where(F.col("split") == "train")
+    usable = train.where(usable_for_fitting(train))
+    sizes = {r.dataset: r["count"] for r in usable.groupBy("dataset").count().collect()}
+    test = labelled_test_rows(corpus)
+    scores = []
+    for left_out in [None, *sorted(sizes)]:
+        model = train_forest(train if left_out is None else train.where(F.col("dataset") != left_out))
+        own = usable.where(F.col("dataset") == left_out)
+        for role, rows in (("test", test), ("own", own)) if left_out else (("test", test),):
+            scored = scored_rows(model, rows).select(LABEL, "bot_probability", "prediction")
+            scores.append(scored.withColumns({"left_out": F.lit(left_out or "none"), "role": F.lit(role)}))
+    scored = written(reduce(DataFrame.unionByName, scores), "left-out-scores")
+    areas = curve_areas(scored.where("role = 'test'"), ["left_out"], score="bot_probability", label=LABEL)
+    accuracy = scored.where("role = 'own'").groupBy("left_out").agg(
+        F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("left_out_accuracy")
+    )
+    total = sum(sizes.values())
+    fitted = spark.createDataFrame(
+        [("none", total), *((d, total - n) for d, n in sizes.items())], "left_out string, train_rows bigint"
+    )
+    return fitted.join(areas, "left_out", "left").join(accuracy, "left_out", "left").select(
+        "left_out", "train_rows", F.col("areaUnderROC").alias("test_auc"), "left_out_accuracy"
+    )
+
+
 def confusion_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out rows per (true label, predicted label)."""
     c = confusion(_test_scores(spark, tables_dir, model_path), label=LABEL)

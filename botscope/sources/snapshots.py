@@ -27,6 +27,14 @@ def refuse_own_source(dst: str, source: str | None) -> None:
         raise ValueError(f"destination {dst!r} is the source being read; choose another path")
 
 
+def gathered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with equal ``columns`` brought together, so that a partitioned write makes few files per folder.
+
+    Adaptive execution splits a large folder over several tasks and puts small ones into one.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_snapshot(df: DataFrame, path: str, source: str | None = None, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``.
 
@@ -34,10 +42,10 @@ def write_snapshot(df: DataFrame, path: str, source: str | None = None, partitio
     destination equal to ``source`` is refused.
     """
     refuse_own_source(path, source)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        gathered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

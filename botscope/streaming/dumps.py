@@ -19,9 +19,10 @@ from botscope.operators.features import account_features, filter_known_age, from
 from botscope.operators.model import prediction_rows, score_accounts
 from botscope.operators.topics import catalogue_keywords
 from botscope.schemas import FEATURE_COLUMNS
-from botscope.session import use_utc
+from botscope.plans.features import AGE_SQL, FEATURE_SELECT_SQL, POST_OBSERVATIONS_SQL
+from botscope.session import use_utc, written
 from botscope.sources.tables import read_table, table_path
-from botscope.streaming.common import latest_rows, locations, run_change_log, run_to_files, stream_files
+from botscope.streaming.common import latest_rows, locations, logged_rows, run_change_log, run_to_files, stream_files
 
 
 def landed_posts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -128,7 +129,68 @@ def stream_new_authors(
     return latest_rows(spark, f"{sink}-landed", ["topic", "author_id"], schema.names, schema)
 
 
+def stream_author_observations(
+    spark: SparkSession,
+    tables_dir: str,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per account, its distinct feature observations and when the latest of them landed.
+
+    An observation landed with the earliest post that gives it, so repeats add nothing
+    in whatever order files arrive.  Each batch logs its new observations in
+    ``<sink>-observations`` and to ``sink`` only the accounts whose count or time
+    changed: those to score again.  A retried batch reads earlier batches alone and
+    overwrites its own rows.
+    """
+    sink, checkpoint = locations(spark, "author-observations", sink, checkpoint)
+    log = f"{sink}-observations"
+    schema = spark.createDataFrame([], "id string, observation binary, landed_at timestamp").schema
+
+    def changed_accounts(batch: DataFrame, batch_id: int) -> DataFrame:
+        session = batch.sparkSession
+        new = batch.groupBy("id", "observation").agg(F.min("landed_at").alias("landed_at"))
+        earlier = logged_rows(session, log, schema).where(F.col("batch") < batch_id)
+        known = earlier.join(new.select("id").distinct(), "id", "left_semi").withColumn("known_at", F.col("landed_at"))
+        both = written(
+            new.withColumn("known_at", F.lit(None).cast("timestamp"))
+            .unionByName(known.drop("batch"))
+            .groupBy("id", "observation")
+            .agg(F.min("landed_at").alias("landed_at"), F.min("known_at").alias("known_at")),
+            "observations-of-batch",
+        )
+        fresh = both.where(F.col("known_at").isNull() | (F.col("landed_at") < F.col("known_at")))
+        fresh.select(*schema.names).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        accounts = both.groupBy("id").agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.max("landed_at").alias("changed_at"),
+            F.count("known_at").alias("_count"),
+            F.max("known_at").alias("_at"),
+        )
+        same = (F.col("observations") == F.col("_count")) & F.col("changed_at").eqNullSafe(F.col("_at"))
+        return accounts.where(~same).select("id", "observations", "changed_at")
+
+    obs = from_collected_posts(landed_posts(spark, tables_dir, max_files_per_trigger), keep=["landed_at"])
+    feats = filter_known_age(account_features(obs, keep=["landed_at"])).where(F.col("id").isNotNull())
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*FEATURE_COLUMNS)), 256)).alias("observation")
+    run_change_log(feats.select("id", digest, "landed_at"), sink, checkpoint, output_mode="append", change=changed_accounts)
+    result = spark.createDataFrame([], "id string, observations bigint, changed_at timestamp").schema
+    return latest_rows(spark, sink, ["id"], result.names, result)
+
+
 # DuckDB reference statements of the final stream results.
+STREAM_AUTHOR_OBSERVATIONS_SQL = f"""
+WITH obs AS ({POST_OBSERVATIONS_SQL.replace("SELECT", "SELECT landed_at,", 1)}),
+aged AS (SELECT *, {AGE_SQL} AS user_age FROM obs),
+firsts AS (
+  SELECT * EXCLUDE (landed_at), min(landed_at) AS landed_at
+  FROM (SELECT landed_at, {FEATURE_SELECT_SQL} FROM aged WHERE user_age IS NOT NULL AND id IS NOT NULL)
+  GROUP BY ALL
+)
+SELECT id, count(*) AS observations, max(landed_at) AS changed_at FROM firsts GROUP BY id
+"""
+
 STREAM_NEW_AUTHORS_SQL = """
 SELECT replace(string_split(source_file, '/')[-1], '.json', '') AS topic, "user".id AS author_id,
   min(landed_at) AS first_landed_at

@@ -42,11 +42,11 @@ def test_label_encoding(spark):
 
 def test_service_times(spark):
     df = spark.createDataFrame(
-        [("Mon Jan 02 03:04:05 +0000 2023",), ("Mon Jan 2 03:04:05 +0200 2023",), ("Mon Feb 30 03:04:05 +0000 2023",), ("junk",), (None,)],
+        [("Mon Jan 02 03:04:05 +0000 2023",), ("Mon Jan 2 03:04:05 +0200 2023",), ("Mon Feb 30 03:04:05 +0000 2023",), ("junk",), (None,), ("xyz Jan 02 03:04:05 +0000 2023",), ("Mon Jan 02 03:04:05 +0000 2023" + " " * 50 + "x",)],
         "s string",
     )
     got = [r[0] for r in df.select(F.unix_seconds(parse_api_time("s"))).collect()]
-    assert got == [1672628645, 1672621445, None, None, None]
+    assert got == [1672628645, 1672621445, None, None, None, None, None]
     z = spark.createDataFrame([("Mon Jan 02 03:04:05 2023",)], "s string")
     assert z.select(F.unix_seconds(parse_zoneless_time("s"))).first()[0] == 1672628645
     c = spark.createDataFrame([("2023-01-02 03:04:05",), ("0000-00-00 00:00:00",)], "s string")

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from botscope.operators.metrics import binary_metrics
-from botscope.operators.model import load_model
+from botscope.operators.model import load_model, usable_for_fitting
 from botscope.plans import model as M
 from botscope.plans.corpus import labelled_corpus
 
@@ -88,6 +88,17 @@ def test_a_stored_model_is_scored_without_a_fit(spark, small, tmp_path, monkeypa
     assert report and all(r.bot_accounts + r.unclear_accounts <= r.accounts and r.bot_posts <= r.posts for r in report)
 
 
+def test_leaving_out_datasets(spark, small):
+    rows = {r.left_out: r for r in M.leave_out_each_dataset(spark, small).collect()}
+    everything = rows.pop("none")
+    train = labelled_corpus(spark, small).where("split = 'train'")
+    own = {r.dataset: r["count"] for r in train.where(usable_for_fitting(train)).groupBy("dataset").count().collect()}
+    assert {d: everything.train_rows - r.train_rows for d, r in rows.items()} == own
+    assert everything.left_out_accuracy is None and all(0.0 <= r.left_out_accuracy <= 1.0 for r in rows.values())
+    areas = {r.metric: r.value for r in M.train_and_evaluate(spark, small).collect()}
+    assert everything.test_auc == pytest.approx(areas["areaUnderROC"])
+
+
 def test_importances_and_reports(spark, medium):
     imp = M.feature_importances(spark, medium).collect()
     assert [r.slot for r in imp] == list(range(19))

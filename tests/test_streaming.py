@@ -56,6 +56,19 @@ def test_features_stream_over_batches_and_restart(spark, odd, landed, tmp_path):
     compare_with_sql(out, odd, Fe.COLLECTED_FEATURES_SQL)
 
 
+def test_author_observations_do_not_depend_on_landing_order(spark, odd, landed):
+    tables, posts, _ = landed
+    for upto in range(1, PARTS + 1):
+        _land(posts[::-1], tables, "posts", upto)  # newest files first
+        out = SD.stream_author_observations(
+            spark, str(tables), str(tables / "sink"), str(tables / "checkpoint"), max_files_per_trigger=1
+        )
+    compare_with_sql(out, odd, SD.STREAM_AUTHOR_OBSERVATIONS_SQL)
+    shutil.copytree(posts[0], tables / "posts.parquet" / "again")  # a file that lands again changes no account
+    SD.stream_author_observations(spark, str(tables), str(tables / "sink"), str(tables / "checkpoint"))
+    assert spark.read.parquet(str(tables / "sink")).where(f"batch = {PARTS}").count() == 0
+
+
 def test_new_authors_and_hourly_counts_stream(spark, odd, landed, tmp_path):
     tables, posts, _ = landed
     _land(posts, tables, "posts", PARTS)
