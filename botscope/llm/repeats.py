@@ -282,23 +282,26 @@ def _match_parts(zones: DataFrame, length: int) -> DataFrame:
 def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     """(doc_id, key, start, end): spans that together cover every repeated string of ``length`` bytes."""
     found = written(_anchor_rows(keyed, length), "anchors")
-    shared = (
+    # Passages that very many texts share make hot anchors. Counts are stored before they are joined,
+    # as adaptive execution splits a hot key only where both sides come straight from a shuffle.
+    shared = written(
         found.where("anchor IS NOT NULL")
         .groupBy("anchor")
         .agg(F.sum("n").alias("total"), (F.min("context") != F.max("context")).alias("mixed"))
         .where("total > 1")
-        .select("anchor", "mixed")
+        .select("anchor", "mixed"),
+        "anchor-counts",
     )
     hot = written(found.join(shared, "anchor"), "shared-anchors")
     # The copies of a context are equal, so any one of them can stand for all.
     one = [F.first(c).alias(c) for c in ("doc_id", "key", "first", "last", "at")]
-    contexts = hot.groupBy("anchor", "context", "mixed").agg(F.sum("n").alias("copies"), *one)
+    contexts = written(hot.groupBy("anchor", "context", "mixed").agg(F.sum("n").alias("copies"), *one), "contexts")
     whole = hot.join(contexts.where("copies > 1").select("anchor", "context"), ["anchor", "context"])
 
     # One copy of every context that differs from another with the same anchor.
     parts = F.ceil(F.count(F.lit(1)) / (CONTEXTS_PER_ARRAY // 2)).alias("parts")
     mixed = contexts.where("mixed")
-    wanted = mixed.join(mixed.groupBy("anchor").agg(parts), "anchor").select(
+    wanted = mixed.join(written(mixed.groupBy("anchor").agg(parts), "context-parts"), "anchor").select(
         "anchor", F.pmod("context", "parts").alias("part"), "parts", "doc_id", "key", "first", "last", "at"
     )
     at = {c: wanted[c] for c in ("anchor", "part", "parts", "first", "last", "at")}
