@@ -71,21 +71,25 @@ def _window_minima(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(rolling: RollingHash, text: bytes, length: int) -> np.ndarray:
-    """Rows (anchor hash, context hash, first start, last start, anchor position) that cover all strings of a text."""
-    found = []
-    for base in range(0, max(0, len(text) - length + 1), SLICE - length):
-        data = np.frombuffer(text, np.uint8, min(SLICE, len(text) - base), base)
+    """Rows (anchor hash, context hash, first start, last start, anchor position) that cover every string of a text once.
+
+    A text is scanned in slices as long as ``rolling``, whose size must be a power of two.
+    """
+    found, size = [], len(rolling.up)
+    # A slice holds the strings up to start size - length; the next one begins right after that start.
+    for base in range(0, max(0, len(text) - length + 1), size - length + 1):
+        data = np.frombuffer(text, np.uint8, min(size, len(text) - base), base)
         if len(data) < length:
             break
         sums = rolling.prefix(data)
         n = len(data) - ANCHOR_BYTES + 1
         grams = _mix((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * rolling.down[:n])
         # The place in the low bits makes the leftmost of equal grams the smallest.
-        least = _window_minima((grams & ~U(SLICE - 1)) | np.arange(n, dtype=U), length - ANCHOR_BYTES + 1)
+        least = _window_minima((grams & ~U(size - 1)) | np.arange(n, dtype=U), length - ANCHOR_BYTES + 1)
         cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
         first = np.concatenate(([0], cuts))
         last = np.concatenate((cuts, [len(least)])) - 1
-        at = (least[first] & U(SLICE - 1)).astype(np.int64)
+        at = (least[first] & U(size - 1)).astype(np.int64)
         context = rolling.between(sums, first, last + length) ^ _mix((at - first).astype(U))
         found.append(np.stack([grams[at].view(np.int64), context.view(np.int64), first + base, last + base, at + base], 1))
     return np.concatenate(found) if found else np.empty((0, 5), np.int64)

@@ -120,6 +120,12 @@ def test_repeated_strings_are_cut_to_the_byte(docs, texts, monkeypatch, per_arra
     assert {k: tuple(r)[1:4] + (bytes(r["kept"]),) for k, r in found.items()} == cut(texts, 400)
 
 
+def test_texts_of_several_slices_lose_only_repeats(docs, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE", 1024)
+    found = by_id(repeats.remove_repeats(docs, 400))
+    assert {k: tuple(r)[1:4] + (bytes(r["kept"]),) for k, r in found.items()} == cut(texts, 400)
+
+
 def test_cut_texts_keep_their_columns(docs, texts):
     found = repeats.keep_unrepeated(docs, 400)
     assert found.columns == docs.columns
