@@ -16,11 +16,11 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botscope.llm.components import connected_components
-from botscope.llm.texts import as_bytes, bound_batches, id_and_text
+from botscope.llm.texts import as_bytes, bound_batches, id_and_text, row_key
 from botscope.session import written
 
 HASH_SEED = 42
@@ -47,15 +47,15 @@ def simhash64(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fp): the SimHash of every whole text, as a signed 64-bit number; a null text has no words."""
+    """(doc_id, key, fp): the SimHash of every whole text, as a signed 64-bit number; a null text has no words."""
     bound_batches(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             fps = np.array([simhash64(t, shingle_words) for t in as_bytes(b.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("key"), pa.array(fps.view(np.int64))], ["doc_id", "key", "fp"])
 
-    return id_and_text(docs).mapInArrow(hashed, "doc_id long, fp long")
+    return id_and_text(docs).withColumn("key", row_key()).mapInArrow(hashed, "doc_id long, key long, fp long")
 
 
 def similar_fingerprints(fps: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -77,6 +77,15 @@ def similar_fingerprints(fps: DataFrame, max_distance: int = 2) -> DataFrame:
     return met.where(F.col("other").isNotNull() & near).select("fp", "other").distinct()
 
 
+def _components(fps: DataFrame, row: Column, max_distance: int) -> DataFrame:
+    """(fp, first, component): the smallest ``row`` of every fingerprint, and the smallest fingerprint linked to it."""
+    nodes = fps.groupBy("fp").agg(F.min(row).alias("first"))
+    linked = written(connected_components(similar_fingerprints(nodes, max_distance)), "components")
+    return nodes.join(linked, nodes["fp"] == linked["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Fingerprint and near-duplicate component of every document.
 
@@ -86,12 +95,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     fingerprint zero and link like any other.  Other columns of ``docs`` are ignored.
     """
     fps = written(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = fps.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    linked = written(connected_components(similar_fingerprints(nodes, max_distance)), "components")
-    named = nodes.join(linked, nodes["fp"] == linked["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
-    )
-    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = _components(fps, F.col("doc_id"), max_distance)
+    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_fp = named.join(least, "component").select("fp", "component_id")
     return fps.join(by_fp, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
@@ -99,7 +104,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate component, with all its columns."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    """One row of every near-duplicate component, with all its columns: the one with the smallest doc_id.
+
+    Rows without an id come last, and rows that share the id are told apart by their text.
+    Of rows equal in both, any one is kept.
+    """
+    fps = written(fingerprints(docs, shingle_words), "fingerprints")
+    named = _components(fps, _row(F.col("key")), max_distance)
+    first = named.groupBy("component").agg(F.min("first").alias("which")).select("which")
+    # Repeated rows go before anything is joined, while they are still spread over many tasks.
+    rows = docs.select(F.struct("*").alias("row"), _row(row_key()).alias("which")).dropDuplicates(["which"])
+    return rows.join(first, "which", "left_semi").select("row.*")
+
+
+def _row(key: Column) -> Column:
+    """Identifies a row by id and text, in the order in which rows are preferred."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), key.alias("key"))

@@ -154,6 +154,16 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r["component_id"] == min((x for x in group[k] if x is not None), default=None) for k, r in found.items())
 
 
+def test_repeated_rows_keep_one_whole_text(spark):
+    one, two, three, four = (words(seed, 200) for seed in (21, 22, 23, 24))
+    rows = [(1, one), (1, one), (1, two), (2, two), (None, three), (None, three), (None, four), (5, four), (None, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table)
+    texts = sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())
+    assert texts == sorted([(1, one), (1, two), (0, three), (5, four), (0, "")])
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in repeats.keep_unrepeated(kept, 400).collect()) == texts
+
+
 def test_fingerprints_link_through_chains(spark):
     prints = [0, 3, 15, -1, -4, 15 << 40]  # 0-3-15 and -1-(-4) are two bits apart
     links = simhash.similar_fingerprints(spark.createDataFrame([(p,) for p in prints], "fp long"), 2)
