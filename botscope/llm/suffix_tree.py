@@ -1,20 +1,22 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-All training texts are counted.  A word, or a pair of words, becomes a context of the
-tree when it covers a minimum share of all tokens and what follows it diverges from
-what follows its own suffix.  A token is scored in the longest context that ends
-before it.  Counts that a context does not list fall back on the shorter context, down
-to the word frequencies, so every distribution sums to one.
-
-Sizes are bounded by shares, not by the corpus: at most 1 / share words or
-continuations can have that share.  They are broadcast; all rarer words are joined.
+All training texts are counted.  Up to DEPTH words become a context of the tree when
+they occur MIN_CONTEXT times and what follows them diverges from what follows their own
+suffix.  A token is scored in the longest context that ends before it.  Continuations
+that a context does not list fall back on the shorter context, down to the word
+frequencies, so every distribution sums to one.
+
+Each context changes the chance of a token by a factor that depends only on the run of
+words from the context to the token.  So the tree is one table of log factors by run, which
+grows with the texts, and a text's score is a sum over its runs.  The most frequent
+runs and words are broadcast; all others are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -27,11 +29,14 @@ from botscope.llm.texts import as_bytes, bound_batches, id_and_text, row_key
 from botscope.session import written
 
 END = b""  # closes every text; no word is empty
-LISTED_SHARE = 1e-6  # words and continuations with this share are listed in the broadcast model
-SYMBOL_SHARE = 1e-4  # words that may form or follow a context
-PAIR_SHARE = 1e-3  # pairs of words that may form a context
-MIN_DIVERGENCE = 0.01  # nats by which a context must differ from its suffix
+LISTED_SHARE = 1e-6  # words with this share are listed in the broadcast model
+DEPTH = 3  # words in the longest contexts
 PRIOR = 10.0  # tokens that the shorter context counts for in a longer one
+MIN_CONTEXT = 10  # a context seen less often than this would weigh less than its prior
+MIN_LISTED = 2  # how often a context must have been continued by a word to list it
+MIN_DIVERGENCE = 0.01  # nats by which a context must differ from its suffix
+BROADCAST_RUNS = 1_000_000  # runs that every worker holds; does not change the scores
+FILTER_BITS = 25  # log2 of the bits of a RunFilter; does not change the scores
 HASH_SEED = 42  # of Spark's xxhash64
 CHUNK_TOKENS = 200_000
 
@@ -78,143 +83,112 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes], list[int]]]:
         yield first, tokens, sizes
 
 
-def count_continuations(texts: DataFrame, words: list[bytes], symbols: int, pair_symbols: int) -> DataFrame:
-    """(size, code, n) of all runs of two symbols, and of three that start with two of the first ``pair_symbols``.
+class RunFilter:
+    """Tells which hashes may be in a table; some that are not pass too, so the table itself must decide."""
 
-    ``code`` is the run read as a number to the base ``symbols``.  No run crosses an end.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(words[:symbols])
+    def __init__(self, runs: DataFrame):
+        bits = runs.select(
+            F.shiftrightunsigned("run", 64 - FILTER_BITS + 6).alias("slot"), F.expr("shiftleft(1L, cast(run & 63 AS int))").alias("bit")
+        )
+        found = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas()
+        self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        self.bits[found["slot"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Symbols(shared.value)
-        end = known.number.get(END, -1)
-        for b in batches:
-            runs: dict[int, list[np.ndarray]] = {2: [], 3: []}
-            for _, tokens, _ in _chunks(as_bytes(b.column("text"))):
-                s = known.of(tokens)
-                context = (s >= 0) & (s != end)
-                two = context[:-1] & (s[1:] >= 0)
-                runs[2].append((s[:-1] * symbols + s[1:])[two])
-                often = context & (s < pair_symbols)
-                three = often[:-2] & often[1:-1] & (s[2:] >= 0)
-                runs[3].append(((s[:-2] * symbols + s[1:-1]) * symbols + s[2:])[three])
-            for size, found in runs.items():
-                code, n = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(code), size, np.int32)), pa.array(code), pa.array(n)], ["size", "code", "n"]
-                )
+    def may_have(self, run: np.ndarray) -> np.ndarray:
+        return (self.bits[run >> np.uint64(64 - FILTER_BITS + 6)] >> (run & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    return texts.select("text").mapInArrow(counted, "size int, code long, n long").groupBy("size", "code").agg(F.sum("n").alias("n"))
 
+def _word_hashes(tokens: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, tokens, repeat(HASH_SEED)), np.uint64, len(tokens))
 
-@dataclass
-class SuffixTree:
-    """What a worker needs to score: listed words, and log10 gains over word frequencies per context.
 
-    Context numbers are symbols for words and ``code`` for pairs.  ``other`` holds the
-    gain of tokens that a context does not list; a pair's is added to its suffix's gain.
-    """
+def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of runs that continue ``context`` by ``word``."""
+    x = context * np.uint64(0x9E3779B97F4A7C15) + word
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
 
-    words: list[bytes]
-    log_share: np.ndarray
-    symbols: int
-    word_other: np.ndarray
-    word_kept: np.ndarray
-    word_codes: np.ndarray
-    word_gains: np.ndarray
-    pair_contexts: np.ndarray
-    pair_other: np.ndarray
-    pair_codes: np.ndarray
-    pair_gains: np.ndarray
-
-    def gains(self, s: np.ndarray, end: int) -> np.ndarray:
-        """Per token, log10 of its chance in the longest context over its plain frequency."""
-        k, n = self.symbols, len(s)
-        if not k:
-            return np.zeros(n)
-        before = np.concatenate(([-1], s[:-1]))
-        usable = (before >= 0) & (before < k) & (before != end)
-        before = np.where(usable, before, 0)
-        usable &= self.word_kept[before]
-        listed = (s >= 0) & (s < k)
-        gain = np.where(usable, self.word_other[before], 0.0)
-        _replace(gain, before * k + s, usable & listed, self.word_codes, self.word_gains)
-        if len(self.pair_contexts):
-            earlier = np.concatenate(([-1], s[:-1]))
-            pair = np.full(n, -1)
-            both = (earlier[:-1] >= 0) & (earlier[:-1] < k) & (earlier[:-1] != end) & (earlier[1:] >= 0) & (earlier[1:] < k)
-            pair[1:][both] = (earlier[:-1] * k + earlier[1:])[both]
-            at = np.minimum(np.searchsorted(self.pair_contexts, pair), len(self.pair_contexts) - 1)
-            deep = self.pair_contexts[at] == pair
-            gain[deep] += self.pair_other[at[deep]]
-            _replace(gain, pair * k + s, deep & listed, self.pair_codes, self.pair_gains)
-        return gain
-
-
-def _replace(out: np.ndarray, code: np.ndarray, where: np.ndarray, codes: np.ndarray, values: np.ndarray) -> None:
-    """Set ``out`` to the value of its code where the sorted ``codes`` have it."""
-    rows = np.flatnonzero(where)
-    if len(rows) and len(codes):
-        at = np.minimum(np.searchsorted(codes, code[rows]), len(codes) - 1)
-        found = codes[at] == code[rows]
-        out[rows[found]] = values[at[found]]
-
-
-def _contexts(
-    owner: np.ndarray, n: np.ndarray, shorter: np.ndarray, totals: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(kept, log10 weight of unlisted tokens, log10 chance of listed ones) of some contexts.
-
-    ``owner`` is the context of each listed continuation, ``n`` its count, ``shorter``
-    its chance in the suffix, and ``totals`` how often each context occurs.
+def _places(sizes: list[int]) -> np.ndarray:
+    """The place of every token in its text."""
+    size = np.array(sizes)
+    return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+
+
+def count_runs(texts: DataFrame, size: int, contexts: RunFilter, listed: RunFilter) -> DataFrame:
+    """(run, context, shorter, n) of runs of ``size`` words: hashes of the run, of all but its last and of all but its first word.
+
+    A run cannot be more frequent than its parts, so only runs of parts that pass the filters are counted.
     """
-    many = len(totals)
-    share = n / totals[owner]
-    listed, covered = np.bincount(owner, share, many), np.bincount(owner, shorter, many)
-    rest, rest_before = np.clip(1 - listed, 1e-12, 1), np.clip(1 - covered, 1e-12, 1)
-    divergence = np.bincount(owner, share * np.log(share / shorter), many) + rest * np.log(rest / rest_before)
-    back = PRIOR + totals - np.bincount(owner, n, many)
-    chance = (n + back[owner] * shorter) / (totals[owner] + PRIOR)
-    return divergence >= MIN_DIVERGENCE, np.log10(back / (totals + PRIOR)), np.log10(chance)
-
-
-def grow_tree(texts: DataFrame, counts: DataFrame, tokens: int, distinct: int) -> SuffixTree:
-    """Learn the tree from all ``texts``, whose word counts are given."""
-    listed = counts.where(F.col("n") >= LISTED_SHARE * tokens).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words, n = [bytes(w) for w in listed["word"]], listed["n"].to_numpy(np.float64)
-    share = (n + 0.5) / (tokens + 0.5 * (distinct + 1))
-    k, often = int((n >= SYMBOL_SHARE * tokens).sum()), int((n >= PAIR_SHARE * tokens).sum())
-    runs = count_continuations(texts, words, k, often).where(F.col("n") >= LISTED_SHARE * tokens).toPandas()
-    runs = runs.sort_values(["size", "code"])
-
-    two = runs[runs["size"] == 2]
-    code, count = two["code"].to_numpy(np.int64), two["n"].to_numpy(np.float64)
-    owner, following = np.divmod(code, max(k, 1))
-    kept, other, chance = _contexts(owner, count, share[following], n[:k])
-    use = kept[owner]
-    word_gains = chance - np.log10(share[following])
-    tree = SuffixTree(
-        words, np.log10(share), k, other, kept, code[use], word_gains[use], *(np.empty(0, t) for t in (np.int64, float, np.int64, float))
-    )
+    shared = texts.sparkSession.sparkContext.broadcast((contexts, listed))
+    names = ["run", "context", "shorter", "n"]
 
-    frequent = (count >= PAIR_SHARE * tokens) & (following != (words.index(END) if END in words[:k] else -1))
-    contexts, totals = code[frequent], count[frequent]
-    three = runs[runs["size"] == 3]
-    code, count = three["code"].to_numpy(np.int64), three["n"].to_numpy(np.float64)
-    pair, following = np.divmod(code, max(k, 1))
-    inside = np.isin(pair, contexts)
-    code, count, pair, following = code[inside], count[inside], pair[inside], following[inside]
-    if len(code):
-        last = pair % k
-        shorter = np.where(kept[last], other[last], 0.0)
-        _replace(shorter, last * k + following, kept[last], tree.word_codes, tree.word_gains)
-        shorter = share[following] * 10**shorter
-        owner = np.searchsorted(contexts, pair)
-        keep, rest, chance = _contexts(owner, count, shorter, totals)
-        use = keep[owner]
-        tree.pair_contexts, tree.pair_other = contexts[keep], rest[keep]
-        tree.pair_codes, tree.pair_gains = code[use], (chance - np.log10(share[following]))[use]
-    return tree
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts, listed = shared.value
+        for b in batches:
+            found = [np.empty((3, 0), np.uint64)]
+            for _, tokens, sizes in _chunks(as_bytes(b.column("text"))):
+                word = part = _word_hashes(tokens)
+                for _ in range(size - 2):
+                    part = np.concatenate((part[:1], _longer(part[:-1], word[1:])))
+                context, shorter = part[:-1], part[1:]
+                at = np.flatnonzero((_places(sizes)[1:] >= size - 1) & contexts.may_have(context) & listed.may_have(shorter))
+                found.append(np.stack((_longer(context[at], word[1:][at]), context[at], shorter[at])))
+            runs = np.concatenate(found, axis=1)
+            _, one, n = np.unique(runs[0], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[one].view(np.int64)) for x in runs), pa.array(n)], names)
+
+    rows = texts.select("text").mapInArrow(counted, "run long, context long, shorter long, n long")
+    return rows.groupBy(*names[:3]).agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_LISTED)
+
+
+def grow_tree(texts: DataFrame, counts: DataFrame, unit: float) -> DataFrame:
+    """(run, n, gain): what every run of words adds to the log10 chance of a text that contains it.
+
+    A run adds the factor of its last word in the context before it, and, as a context
+    itself, the weight that it leaves to the shorter context.
+    """
+    chance = F.log10(F.col("n") + 0.5) - F.lit(unit)
+    level = counts.where(F.col("n") >= MIN_LISTED).select(F.xxhash64("word").alias("run"), "n", chance.alias("chance"))
+    level, gains = written(level, "words"), []
+    for size in range(2, DEPTH + 2):
+        frequent = level.where(F.col("n") >= MIN_CONTEXT)
+        runs = count_runs(texts, size, RunFilter(frequent), RunFilter(level))
+        before = level.select(F.col("run").alias("shorter"), F.col("chance").alias("before"))
+        runs = written(runs.join(before, "shorter").drop("shorter"), "runs")
+        n, p = F.col("n"), F.pow(F.lit(10.0), "before")
+        sums = runs.groupBy("context").agg(
+            F.sum("n").alias("seen"), F.sum(p).alias("covered"), F.sum(n * (F.log(n) - F.log(p))).alias("surprise")
+        )
+        total, seen = F.col("total"), F.col("seen")
+        rest, rest_before = (F.greatest(F.lit(1e-12), 1 - x) for x in (seen / total, F.col("covered")))
+        divergence = (F.col("surprise") - seen * F.log(total)) / total + rest * F.log(rest / rest_before)
+        contexts = written(
+            sums.join(frequent.select(F.col("run").alias("context"), F.col("n").alias("total")), "context").select(
+                "context", "total", (total - seen + PRIOR).alias("back"), (divergence >= MIN_DIVERGENCE).alias("kept")
+            ),
+            "contexts",
+        )
+        unlisted = F.log10(F.col("back") / (total + PRIOR))
+        chance = F.when(F.col("kept"), F.log10((n + F.col("back") * p) / (total + PRIOR))).otherwise(F.col("before"))
+        gain = F.when(F.col("kept"), chance - F.col("before") - unlisted).otherwise(0.0)
+        level = written(runs.join(contexts, "context").select("run", "n", chance.alias("chance"), gain.alias("gain")), "level")
+        gains.append(level.select("run", "n", "gain"))
+        gains.append(contexts.where("kept").select(F.col("context").alias("run"), F.col("total").alias("n"), unlisted.alias("gain")))
+    tree = reduce(DataFrame.unionByName, gains).where("gain != 0")
+    return written(tree.groupBy("run").agg(F.max("n").alias("n"), F.sum("gain").alias("gain")), "suffix-tree")
+
+
+def _most_frequent(tree: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, runs, gains): at most BROADCAST_RUNS runs, all that occur ``n`` times or more, by hash."""
+    times = tree.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fitting = times["n"][times["count"].cumsum() <= BROADCAST_RUNS]
+    least = int(fitting.iloc[-1]) if len(fitting) else np.iinfo(np.int64).max
+    top = tree.where(F.col("n") >= least).select("run", "gain").toPandas()
+    runs = top["run"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(runs)
+    return least, runs[order], top["gain"].to_numpy(np.float64)[order]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -230,42 +204,61 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = id_and_text(training)
     counts = written(count_words(texts), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    shared = docs.sparkSession.sparkContext.broadcast(grow_tree(texts, counts, tokens, distinct))
     unit = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    names = ["doc_id", "key", "word", "copies", "n_tokens", "n_known", "base_score", "gain"]
+    listed = counts.where(F.col("n") >= LISTED_SHARE * tokens).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    words, log_share = [bytes(w) for w in listed["word"]], np.log10(listed["n"].to_numpy(np.float64) + 0.5) - unit
+    tree = grow_tree(texts, counts, unit)
+    least, *top = _most_frequent(tree)
+    others = tree.where(F.col("n") < least).select("run", F.col("gain").alias("run_gain"))
+    shared = docs.sparkSession.sparkContext.broadcast((words, log_share, *top, RunFilter(others)))
+    names = ["doc_id", "key", "word", "run", "copies", "n_tokens", "n_known", "base_score", "gain"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        known = Symbols(tree.words)
-        end = known.number.get(END, -1)
+        words, log_share, top, top_gains, joined = shared.value
+        known = Symbols(words)
         for b in batches:
             ids, keys = b.column("doc_id"), b.column("key")
             for first, tokens_, sizes in _chunks(as_bytes(b.column("text"))):
                 s = known.of(tokens_)
                 size = np.array(sizes)
                 start = np.cumsum(size) - size
-                gain = tree.gains(s, end)
-                base = np.where(s >= 0, tree.log_share[s], 0.0) if len(tree.words) else np.zeros(len(s))
+                hashes, place = _word_hashes(tokens_), _places(sizes)
+                gain, run, far, far_at = np.zeros(len(s)), hashes, [], []
+                for longer in range(DEPTH + 1):
+                    if longer:
+                        run = np.concatenate((run[:1], _longer(run[:-1], hashes[1:])))
+                    inside = np.flatnonzero(place >= longer)
+                    if len(top):
+                        at = np.minimum(np.searchsorted(top, run[inside]), len(top) - 1)
+                        found = top[at] == run[inside]
+                        gain[inside[found]] += top_gains[at[found]]
+                        inside = inside[~found]
+                    inside = inside[joined.may_have(run[inside])]
+                    far.append(run[inside].view(np.int64))
+                    far_at.append(inside)
+                far, far_at = np.concatenate(far), np.concatenate(far_at)
+                base = np.where(s >= 0, log_share[s], 0.0) if len(words) else np.zeros(len(s))
                 sums = [np.add.reduceat(x, start) for x in ((s >= 0).astype(np.int64), base, gain)]
                 rare = np.flatnonzero(s < 0)
-                hashes = map(xxhash.xxh64_intdigest, map(tokens_.__getitem__, rare.tolist()), repeat(HASH_SEED))
-                word = np.fromiter(hashes, np.uint64, len(rare)).view(np.int64)
-                owner = np.concatenate((np.arange(len(size)), np.searchsorted(start, rare, side="right") - 1)) + first
-                whole = np.arange(len(owner)) < len(size)
-                zeros = np.zeros(len(rare), np.int64)
+                word = hashes[rare].view(np.int64)
+                looked_up = np.concatenate((rare, far_at))
+                owner = np.concatenate((np.arange(len(size)), np.searchsorted(start, looked_up, side="right") - 1)) + first
+                kind = np.repeat([0, 1, 2], [len(size), len(rare), len(far)])
+                zeros = np.zeros(len(looked_up), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(owner)),
                         keys.take(pa.array(owner)),
-                        pa.array(np.concatenate((size * 0, word)), mask=whole),
-                        pa.array(whole.astype(np.int64)),
+                        pa.array(np.concatenate((size * 0, word, far * 0)), mask=kind != 1),
+                        pa.array(np.concatenate((size * 0, word * 0, far)), mask=kind != 2),
+                        pa.array((kind == 0).astype(np.int64)),
                         *(pa.array(np.concatenate((x, zeros))) for x in (size, *sums)),
                     ],
                     names,
                 )
 
     parts = id_and_text(docs).withColumn("key", row_key()).select("doc_id", "key", "text")
-    kinds = ("long",) * 6 + ("double",) * 2
+    kinds = ("long",) * 7 + ("double",) * 2
     parts = written(parts.mapInArrow(scored, ", ".join(map(" ".join, zip(names, kinds, strict=True)))), "token-scores")
     rare = counts.where(F.col("n") < LISTED_SHARE * tokens).select(F.xxhash64("word").alias("word"), "n")
     looked_up = (
@@ -274,8 +267,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         .withColumn("n_known", F.col("n").isNotNull().cast("long"))
         .withColumn("base_score", F.log10(F.coalesce("n", F.lit(0)) + 0.5) - F.lit(unit))
     )
-    sums = [F.sum(c).alias(c) for c in names[3:]]
-    total = parts.where("word IS NULL").unionByName(looked_up.select(names)).groupBy("doc_id", "key").agg(*sums)
+    in_tree = parts.where("run IS NOT NULL").join(others, "run").withColumn("gain", F.col("run_gain"))
+    sums = [F.sum(c).alias(c) for c in names[4:]]
+    rows = parts.where("copies = 1").unionByName(looked_up.select(names)).unionByName(in_tree.select(names))
+    total = rows.groupBy("doc_id", "key").agg(*sums)
     # Rows equal in id and text were summed together; each gets its share back.
     each = total.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return each.select(

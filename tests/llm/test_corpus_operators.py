@@ -13,7 +13,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -321,6 +321,47 @@ def test_suffix_tree_scores(docs, texts):
     assert {r["n_known"] for r in suffix_tree.score_texts(docs, docs.limit(0)).collect()} == {0}
 
 
+def slow_tree_scores(texts: list[str]) -> list[float]:
+    """Log10 chance of every text by a tree of contexts up to three words, learned from all of them."""
+    tokens = [t.encode().split() + [b""] for t in texts]
+    seen = Counter(tuple(t[i : i + n]) for t in tokens for n in (1, 2, 3, 4) for i in range(len(t) - n + 1))
+    one = {r[0]: n for r, n in seen.items() if len(r) == 1}
+    follow: dict[tuple, dict] = {}
+    for r, n in seen.items():
+        if len(r) > 1 and n >= 2 and seen[r[:-1]] >= 10:
+            follow.setdefault(r[:-1], {})[r[-1]] = n
+    kept = {}
+
+    def chance(context: tuple, word: bytes) -> float:
+        if not context:
+            return (one[word] + 0.5) / (sum(one.values()) + 0.5 * (len(one) + 1))
+        shorter = chance(context[1:], word)
+        if context not in follow:
+            return shorter
+        listed, total = follow[context], seen[context]
+        if context not in kept:
+            before = {w: chance(context[1:], w) for w in listed}
+            rest, rest_before = (max(1e-12, 1 - x) for x in (sum(listed.values()) / total, sum(before.values())))
+            kept[context] = sum(n / total * log(n / total / before[w]) for w, n in listed.items()) + rest * log(rest / rest_before)
+        if kept[context] < 0.01:
+            return shorter
+        return (listed.get(word, 0) + (10 + total - sum(listed.values())) * shorter) / (total + 10)
+
+    return [sum(log10(chance(tuple(t[max(0, i - 3) : i]), w)) for i, w in enumerate(t)) for t in tokens]
+
+
+@pytest.mark.parametrize("broadcast", [1_000_000, 40, 0])
+def test_suffix_tree_uses_every_frequent_context(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_RUNS", broadcast)
+    rng = random.Random(8)
+    # After "a x y" comes "p", after "b x y" comes "q": only three words tell them apart.
+    phrases = ["a x y p", "b x y q", "x", "y", "c c", *words(9, 300).split()]
+    texts = ["", *(" ".join(rng.choices(phrases, [9, 9, 5, 5, 5, *[0.2] * 300], k=60)) for _ in range(40))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(suffix_tree.score_texts(rows, rows))
+    assert [found[i]["score"] for i in range(len(texts))] == pytest.approx(slow_tree_scores(texts))
+
+
 def test_suffix_tree_learns_what_follows(spark):
     rng = random.Random(5)
     phrases = ["red fox", "blue sky", "old oak tree"]
