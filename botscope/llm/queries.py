@@ -11,8 +11,11 @@ from botscope.llm import (
     bit_planes,
     byte_pairs,
     contamination,
+    fill_in_middle,
     language,
+    line_index,
     line_quality,
+    phrases,
     quality_rules,
     repeats,
     simhash,
@@ -95,3 +98,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = suffix_tree.score_texts(docs, docs.where(~in_bucket("doc_id", 5, 1)))
     return scored.select("doc_id", in_bucket("doc_id", 5, 1).alias("held_out"), *scored.columns[1:])
+
+
+def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-the-middle text, and a digest of the text rebuilt from it."""
+    changed = fill_in_middle.restore(fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents")))
+    digests = [F.sha2(c, 256).alias(f"{name}_sha256") for c, name in (("output", "output"), ("restored", "restored"))]
+    return changed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that a document of a smaller id holds as well."""
+    cleaned = line_index.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of two or three words in every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
