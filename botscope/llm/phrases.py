@@ -112,6 +112,7 @@ class MisraGries:
 
     def __init__(self, capacity: int):
         self.capacity, self.waiting = capacity, 0
+        self.missed = 0  # no count is lower than the true one by more
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -128,7 +129,9 @@ class MisraGries:
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         keys, counts = keys[starts], np.add.reduceat(counts[order], starts)
         if len(keys) > self.capacity:
-            counts = counts - np.partition(counts, -self.capacity - 1)[-self.capacity - 1]
+            cut = int(np.partition(counts, -self.capacity - 1)[-self.capacity - 1])
+            self.missed += cut
+            counts = counts - cut
             keys, counts = keys[counts > 0], counts[counts > 0]
         self.parts, self.waiting = [(keys, counts)], 0
         return keys, counts
@@ -216,9 +219,11 @@ def frequent_phrases(stretches: DataFrame, least: int) -> DataFrame:
                 summary = summary or MisraGries(occurrences // least + 1)
                 summary.merge(unpack_ascending(r["keys"], np.uint32), unpack(r["counts"], np.int64))
                 held.append((r["stretch"], r["keys"]))
-            frequent, _ = summary.counters()
-            for stretch, keys in held:
-                found = np.intersect1d(unpack_ascending(keys, np.uint32), frequent)
+            frequent, counters = summary.counters()
+            frequent = frequent[counters + summary.missed >= least]
+            for stretch, keys in held if len(frequent) else ():
+                found = unpack_ascending(keys, np.uint32)
+                found = found[frequent[np.searchsorted(frequent[:-1], found)] == found]
                 if len(found):
                     places = found.astype(np.uint64) | np.uint64(part << 32)
                     yield pa.RecordBatch.from_pylist([{"stretch": stretch, "found": pack_ascending(places)}], told)

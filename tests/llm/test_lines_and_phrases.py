@@ -167,7 +167,8 @@ def test_summaries_keep_every_frequent_key():
             summary.waiting = summary.capacity * 9  # merge at once
         keys, counters = summary.counters()
         assert len(keys) <= summary.capacity and set(every[times >= 40]) <= set(keys)
-        assert (counters <= times[np.searchsorted(every, keys)]).all()
+        true = times[np.searchsorted(every, keys)]
+        assert summary.missed < 40 and (counters <= true).all() and (counters + summary.missed >= true).all()
 
 
 def test_empty_tables(spark):
