@@ -30,7 +30,7 @@ from botscope.session import written
 
 MAX_WORDS = 3
 WORD_BITS = 21  # three word numbers fit one 64-bit code
-STRETCH_WORDS = 1_500_000
+STRETCH_WORDS = 700_000  # bounds the memory of a task; with a piece more, words still fit their numbers
 PIECE_BYTES = 1 << 20  # a text is read in pieces of about this size, each of fewer than 2 ** 19 words
 OCCURRENCES_PER_PARTITION = 16_000_000
 
