@@ -111,7 +111,8 @@ class LineIndex:
         """(doc_id, high, low) of the documents in the index, once each; ``only`` picks lines by columns it shares with them."""
         rows = reduce(DataFrame.unionByName, self.changes).select("*", *_cell(self.shards))
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            # Dealt by document, as one line may be in a large share of them.
+            rows = rows.join(only, only.columns, "left_semi").repartition("doc_id")
         return rows.groupBy("doc_id", *LINE, *CELL).agg(F.sum("change").alias("times")).where("times > 0").drop("times")
 
     def add(self, docs: DataFrame) -> LineIndex:
