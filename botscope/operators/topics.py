@@ -1,10 +1,9 @@
 """Keyword selection over collected posts: tags, engagement, caps and per-keyword reports.
 
 A post matches a catalogue keyword when one of its hashtags or cashtags equals
-the lower-cased keyword.  Each row's tags are joined to the keyword set where the
-row is read, so only matching rows travel, without their text; then rows sharing a
-post id are merged (a post that sits in two dump files, or in a file that landed
-twice, is one post).
+the lower-cased keyword.  Tags are compared with the catalogue where a row is read, so
+rows of other posts do not travel; rows sharing a post id are merged (a post that
+sits in two dump files, or in a file that landed twice, is one post).
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from botscope.functions.tags import post_tags
 from botscope.functions.times import parse_iso_time
+from botscope.session import written
 
 # Search conditions of the collector: posts since this UTC day, in this
 # language, with at least this many replies, likes and retweets each.
@@ -80,20 +80,6 @@ def engaged(posted_at: Column | str = "posted_at") -> Column:
     )
 
 
-def engagement_prefilter(posts: DataFrame) -> DataFrame:
-    """Raw-row filter on the engagement counts, which every copy of a post carries.
-
-    These comparisons reach the Parquet reader, so row groups that cannot hold an
-    engaged post are skipped before any text is parsed.  Language and time are
-    tested after copies are merged, as one copy may lack them.
-    """
-    return posts.where(
-        (F.col("replyCount") >= MIN_REPLIES)
-        & (F.col("likeCount") >= MIN_LIKES)
-        & (F.col("retweetCount") >= MIN_RETWEETS)
-    )
-
-
 def keyword_rows(posts: DataFrame, keywords: DataFrame, fields: dict[str, Column] | None = None) -> DataFrame:
     """(keyword, id, fields...) for every post row and catalogue keyword among its tags, copies not merged.
 
@@ -134,14 +120,31 @@ def top_n_per_group(
 
 
 def matched_posts(posts: DataFrame, keywords: DataFrame, fields: dict[str, Column] | None = None) -> DataFrame:
-    """One row per (keyword, post) match, with ``fields`` (those of :func:`report_fields` by default) merged."""
-    return one_row_per(keyword_rows(posts, keywords, fields), ["keyword", "id"])
+    """One row per (keyword, post) match, with ``fields`` (those of :func:`report_fields` by default) merged.
+
+    A post matches a keyword if any of its copies carries it, and its fields are merged
+    from all copies.  Copies without a keyword are rare among those of matching posts, so
+    these posts are found first, by id alone; all other rows without a keyword are dropped
+    where they are read.
+    """
+    fields = report_fields() if fields is None else fields
+    catalogue = catalogue_keywords(keywords).select(F.collect_set("keyword")).scalar()
+    found = F.array_intersect(post_tags("rawContent"), catalogue)
+    rows = posts.select("id", *[c.alias(n) for n, c in fields.items()], found.alias("keywords"))
+    hit = F.size("keywords") > 0
+    partly = rows.groupBy("id").agg(F.bool_or(hit).alias("some"), F.bool_and(hit).alias("all")).where("some AND NOT all")
+    partly = written(partly.select("id", F.lit(True).alias("partly")), "partly-tagged-posts")
+    copies = rows.join(partly, "id", "left").where(hit | F.col("partly"))
+    merged = copies.groupBy("id").agg(
+        F.flatten(F.collect_set("keywords")).alias("keywords"), *[F.max(n).alias(n) for n in fields]
+    )
+    return merged.select(F.explode(F.array_distinct("keywords")).alias("keyword"), "id", *fields)
 
 
 def select_topic_posts(posts: DataFrame, keywords: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Engaged posts carrying a catalogue keyword, newest ``cap`` per keyword (ties: larger id)."""
     fields = report_fields() | {"rawContent": F.col("rawContent")}
-    matched = matched_posts(engagement_prefilter(posts), keywords, fields).where(engaged())
+    matched = matched_posts(posts, keywords, fields).where(engaged())
     kept = top_n_per_group(
         matched, ["keyword"], [F.col("posted_at").desc(), F.col("id").desc()], cap, salt_col="id"
     )

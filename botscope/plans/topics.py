@@ -204,11 +204,12 @@ SELECT id, max(posted_at) AS posted_at, max(author_id) AS author_id, max(rawCont
 FROM ({POST_FIELDS_SQL}) GROUP BY id
 """
 
+# A post matches if any of its rows carries the keyword.
 MATCHES_SQL = f"""
-SELECT DISTINCT k.keyword, p.*
-FROM ({DISTINCT_POSTS_SQL}) p,
-  unnest(regexp_extract_all(lower(p.rawContent), '{TAG_PATTERN}', 1)) AS t(tag)
-JOIN ({KEYWORDS_SQL}) k ON k.keyword = t.tag
+SELECT k.keyword, p.*
+FROM (
+  SELECT DISTINCT id, unnest(regexp_extract_all(lower(rawContent), '{TAG_PATTERN}', 1)) AS tag FROM posts
+) t JOIN ({KEYWORDS_SQL}) k ON k.keyword = t.tag JOIN ({DISTINCT_POSTS_SQL}) p ON p.id = t.id
 """
 
 ENGAGED_SQL = (

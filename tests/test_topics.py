@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from botscope.operators.topics import top_n_per_group
+from botscope.operators.topics import select_topic_posts, top_n_per_group
 from botscope.plans import topics as T
 from tests.conftest import compare_with_sql
 
@@ -66,3 +66,26 @@ def test_tags_follow_word_boundaries(spark):
 
     got = [sorted(r[0]) for r in df.select(post_tags("t")).collect()]
     assert got == [["btc"], [], ["kwx"], [], ["kw"], ["kw_1", "two"]]
+
+
+def test_all_copies_of_a_post_are_merged_before_it_is_selected(spark):
+    # Made-up posts: (id, text, replies, likes), each with copies that differ.
+    rows = [
+        (1, "#btc", 9, 9), (1, "#btc", 9, 50),
+        (2, "#btc", 9, 3), (2, "#btc", 3, 9),
+        (3, "#btc now", 9, 9), (3, "without a tag", 9, 9),
+        (4, "#btc", 9, 9), (4, "a #eth", 9, 9),
+        (5, "no tag", 99, 99), (6, "#btc", 1, 99),
+    ]
+    posts = spark.createDataFrame(rows, "id long, rawContent string, replyCount long, likeCount long").selectExpr(
+        "*", "likeCount AS retweetCount", "'en' AS lang", "'2023-05-01T00:00:00+00:00' AS date", "named_struct('id', 7L) AS user"
+    )
+    keywords = spark.createDataFrame([(0, "BTC"), (1, "eth")], "pos int, name string")
+    found = select_topic_posts(posts, keywords).select("keyword", "id", "rawContent", "reply_count", "like_count")
+    assert sorted(map(tuple, found.collect())) == [
+        ("btc", 1, "#btc", 9, 50),
+        ("btc", 2, "#btc", 9, 9),
+        ("btc", 3, "without a tag", 9, 9),
+        ("btc", 4, "a #eth", 9, 9),
+        ("eth", 4, "a #eth", 9, 9),
+    ]
