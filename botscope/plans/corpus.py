@@ -13,7 +13,7 @@ from botscope.operators.features import filter_known_age
 from botscope.plans.features import AGE_SQL, FEATURE_SELECT_SQL
 from botscope.session import fresh_path, use_utc
 from botscope.sources.labelled import read_labelled_sets
-from botscope.sources.snapshots import write_snapshot
+from botscope.sources.snapshots import read_snapshot, write_snapshot
 from botscope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def _write_corpus(corpus: DataFrame, dst: str | None) -> DataFrame:
     dst = dst or fresh_path(spark, "corpus")
     write_snapshot(corpus, dst, partition_by=["split"])
     columns = [f for f in corpus.schema.fields if f.name != "split"] + [corpus.schema["split"]]
-    stored = spark.read.schema(StructType(columns)).parquet(dst)
+    stored = read_snapshot(spark, dst, StructType(columns))
     for row in split_row_counts_of(stored).collect():
         log.info("%s rows: %d, bots: %d", row.split, row.rows, row.bots)
     return stored

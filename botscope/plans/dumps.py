@@ -15,7 +15,7 @@ from botscope.functions.paths import topic_from_path
 from botscope.functions.times import parse_iso_time
 from botscope.operators.topics import one_row_per
 from botscope.session import fresh_path, use_utc
-from botscope.sources.snapshots import write_snapshot
+from botscope.sources.snapshots import read_snapshot, write_snapshot
 from botscope.sources.tables import read_table
 
 # Seconds after its post time beyond which a landed element counts as late.
@@ -60,7 +60,7 @@ def compact_post_dumps(spark: SparkSession, tables_dir: str, dst: str | None = N
     """
     dst = dst or fresh_path(spark, "compact-posts")
     write_snapshot(file_elements(_posts(spark, tables_dir)), dst, partition_by=["topic"])
-    stored = spark.read.schema(COMPACT_POSTS).parquet(dst)
+    stored = read_snapshot(spark, dst, COMPACT_POSTS)
     return stored.select("topic", "source_file", "file_pos", "id", "posted_at", "author_id", "landed_at")
 
 
@@ -112,7 +112,7 @@ def quarantine_bad_posts(spark: SparkSession, tables_dir: str, dst: str | None =
     """Write unusable landed elements and their reasons to their own table; return it."""
     dst = dst or fresh_path(spark, "quarantine-posts")
     write_snapshot(bad_post_reasons(_posts(spark, tables_dir)), dst)
-    return spark.read.parquet(dst)
+    return read_snapshot(spark, dst)
 
 
 # DuckDB reference statements.

@@ -12,7 +12,7 @@ from botscope.operators.features import (
 )
 from botscope.session import fresh_path, use_utc
 from botscope.sources.dumps import dump_files, read_tweet_dumps, unreadable
-from botscope.sources.snapshots import refuse_own_source, write_snapshot
+from botscope.sources.snapshots import read_snapshot, refuse_own_source, write_snapshot
 from botscope.sources.tables import read_table, table_path
 
 
@@ -36,13 +36,13 @@ def build_features(
     use_utc(spark)
     refuse_own_source(dst, source)
     if layout == "parquet":
-        posts = spark.read.parquet(source)
+        posts = read_snapshot(spark, source)
     else:
         posts = read_tweet_dumps(spark, source, lines=(layout == "lines"))
     if layout == "dumps":
         write_snapshot(unreadable(dump_files(spark.read, source)), quarantine or fresh_path(spark, "unreadable-files"))
     write_snapshot(collected_features(posts), dst, source=source)
-    return spark.read.parquet(dst)
+    return read_snapshot(spark, dst)
 
 
 def build_features_table(spark: SparkSession, tables_dir: str) -> DataFrame:

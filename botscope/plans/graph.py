@@ -73,7 +73,7 @@ def expand_authors(spark: SparkSession, tables_dir: str, dst: str | None = None,
     dst = dst or fresh_path(spark, "neighbourhoods")
     _, rels = _relations(spark, tables_dir)
     write_neighbourhoods(capped_neighbourhoods(rels, cap), dst)
-    stored = spark.read.schema("seed_id bigint, related_id bigint, relation string, keyword string").parquet(dst)
+    stored = read_snapshot(spark, dst, "seed_id bigint, related_id bigint, relation string, keyword string")
     return stored.select("keyword", "seed_id", "relation", "related_id")
 
 

@@ -35,7 +35,7 @@ from botscope.plans.features import build_features, profile_features
 from botscope.plans.topics import topic_selection
 from botscope.schemas import NUMERIC_FEATURES
 from botscope.session import fresh_path, use_utc, written
-from botscope.sources.snapshots import write_snapshot
+from botscope.sources.snapshots import read_snapshot, write_snapshot
 from botscope.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -203,15 +203,16 @@ def refresh_predictions(
 ) -> DataFrame:
     """Daily refresh: rebuild the feature table from all posts and replace the predictions.
 
-    Both tables are overwritten, so running twice on the same input gives the
-    same tables.  Returns the stored predictions.
+    Both tables are replaced, so running twice on the same input gives the same
+    tables; until a run is through, and after one that fails, readers get the former
+    ones.  Returns the stored predictions.
     """
     use_utc(spark)
     features_dst = features_dst or fresh_path(spark, "features")
     predictions_dst = predictions_dst or fresh_path(spark, "predictions")
     features = build_features(spark, table_path(tables_dir, "posts"), features_dst)
     detect_bots_in(model_for(spark, tables_dir, model_path), features, predictions_dst)
-    return spark.read.parquet(predictions_dst)
+    return read_snapshot(spark, predictions_dst)
 
 
 def prediction_consensus(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

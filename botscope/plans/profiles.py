@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from botscope.functions.times import parse_iso_time
 from botscope.session import fresh_path, use_utc
-from botscope.sources.snapshots import write_snapshot
+from botscope.sources.snapshots import read_snapshot, write_snapshot
 from botscope.sources.tables import read_table
 
 PROFILE_COLUMNS = [
@@ -102,9 +102,9 @@ def upsert_account_profiles(
     candidates = fetched_candidates(read_table(spark, tables_dir, "accounts")).unionByName(
         post_candidates(read_table(spark, tables_dir, "posts"))
     )
-    stored = spark.read.parquet(current) if current else None
+    stored = read_snapshot(spark, current) if current else None
     write_snapshot(merge_profiles(stored, candidates), dst, source=current)
-    return spark.read.parquet(dst).select(*PROFILE_COLUMNS)
+    return read_snapshot(spark, dst).select(*PROFILE_COLUMNS)
 
 
 def handle_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,17 +60,16 @@ def topic_selection(spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP
 
 
 def select_topic_tweets(
-    spark: SparkSession, tables_dir: str, dst: str | None = None, cap: int = DEFAULT_CAP
+    spark: SparkSession, tables_dir: str, dst: str | None = None, cap: int = DEFAULT_CAP, run: str | None = None
 ) -> DataFrame:
     """Append the keyword selection to storage partitioned by keyword and return it.
 
-    Each run appends (storage is never deduplicated); the per-keyword counts,
-    zero for keywords without posts, are logged.  Returns the rows this run
-    stored.
+    Each run appends, but a named ``run`` that is repeated adds nothing; the
+    per-keyword counts, zero for keywords without posts, are logged.
     """
     dst = dst or fresh_path(spark, "topic-posts")
     stored = written(topic_selection(spark, tables_dir, cap), "topic-selection")
-    append_by_topic(stored, dst, topic_col="keyword", fmt="parquet")
+    append_by_topic(stored, dst, fmt="parquet", run=run)
     counts = posts_per_keyword(stored, _keywords(spark, tables_dir))
     for row in counts.orderBy("keyword").collect():
         log.info("keyword %s: %d posts selected", row.keyword, row.posts)

@@ -1,18 +1,19 @@
 """Readers and writers at the edges of the jobs."""
 
-from botscope.sources.dumps import append_by_topic, read_tweet_dumps, write_neighbourhoods
+from botscope.sources.dumps import append_by_topic, read_by_topic, read_tweet_dumps, write_neighbourhoods
 from botscope.sources.labelled import read_account_csv, read_keywords, read_labels, read_profile_json
-from botscope.sources.snapshots import preview, read_features, register_views, write_snapshot
-from botscope.sources.tables import read_table
+from botscope.sources.snapshots import read_snapshot, write_snapshot
+from botscope.sources.tables import preview, read_table, register_views
 
 __all__ = [
     "append_by_topic",
     "preview",
     "read_account_csv",
-    "read_features",
+    "read_by_topic",
     "read_keywords",
     "read_labels",
     "read_profile_json",
+    "read_snapshot",
     "read_table",
     "read_tweet_dumps",
     "register_views",
