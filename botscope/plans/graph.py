@@ -31,6 +31,7 @@ from botscope.operators.topics import DEFAULT_CAP
 from botscope.plans.topics import SELECT_TOPIC_TWEETS_SQL, topic_selection
 from botscope.session import fresh_path, use_utc, written
 from botscope.sources.dumps import write_neighbourhoods
+from botscope.sources.snapshots import read_snapshot
 from botscope.sources.tables import read_table
 
 # Quantiles of the follower-degree report and the sketch accuracy behind them
