@@ -141,6 +141,16 @@ def join_pieces(pieces: DataFrame, ranges: Sequence[str] = ("range",)) -> DataFr
     return pieces.where("NOT is_edge").select(*columns).unionByName(joined.select(*columns))
 
 
+def fold_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces of several batches as whole runs; only the last run of a partition can go on in a later batch.
+
+    ``pieces`` have the number of their ``batch``, and so has the result, whose rows form one range.
+    """
+    last = pieces.groupBy("partition").agg(F.max("last_offset").alias("_end"), F.max("batch").alias("batch"))
+    runs = join_pieces(pieces, ["batch", "range"]).join(last, "partition")
+    return runs.withColumns({"range": F.lit(-1).cast("long"), "is_edge": F.col("last_offset") == F.col("_end")}).select(*pieces.columns)
+
+
 def key_runs(pieces: DataFrame, ranges: Sequence[str] = ("range",)) -> DataFrame:
     """Runs of consecutive data messages with one key, from pieces by key; heartbeats end runs."""
     data = join_pieces(pieces, ranges).where(F.col("run_key") != F.lit(HEARTBEAT_KEY))

@@ -8,8 +8,9 @@ state store keeps large state on local disk rather than in executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from botscope import schemas
 from botscope.functions.paths import topic_from_path
@@ -22,7 +23,8 @@ from botscope.schemas import FEATURE_COLUMNS
 from botscope.plans.features import AGE_SQL, FEATURE_SELECT_SQL, POST_OBSERVATIONS_SQL
 from botscope.session import use_utc, written
 from botscope.sources.tables import read_table, table_path
-from botscope.streaming.common import latest_rows, locations, logged_rows, run_change_log, run_to_files, stream_files
+from botscope.streaming.changes import ChangeLog, newest
+from botscope.streaming.common import locations, run_change_log, run_to_files, stream_files
 
 
 def landed_posts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,10 +35,17 @@ def landed_posts(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
     )
 
 
+def observation_digest(features: DataFrame) -> Column:
+    """32 bytes that are equal for feature rows with equal values, NULL included."""
+    # Adding zero turns a negative zero into a positive one, to which it is equal.
+    values = [F.col(f.name) + 0.0 if isinstance(f.dataType, FractionalType) else F.col(f.name) for f in features.schema if f.name in FEATURE_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*[v.alias(str(i)) for i, v in enumerate(values)])), 256))
+
+
 def new_feature_rows(posts: DataFrame) -> DataFrame:
-    """Feature rows of a post stream, each distinct 22-column row emitted once."""
+    """Feature rows of a post stream, each distinct 22-column row emitted once; state keeps a digest of each."""
     feats = filter_known_age(account_features(from_collected_posts(posts)))
-    return feats.dropDuplicates(FEATURE_COLUMNS)
+    return feats.withColumn("_digest", observation_digest(feats)).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def stream_features(
@@ -99,9 +108,9 @@ def stream_keyword_hourly_counts(
     counts = matched.groupBy("keyword", F.date_trunc("hour", "posted_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("posts")
     )
-    run_change_log(counts, sink, checkpoint)
-    schema = spark.createDataFrame([], "keyword string, hour_start timestamp, posts bigint").schema
-    return latest_rows(spark, sink, ["keyword", "hour_start"], ["keyword", "hour_start", "posts"], schema)
+    log = ChangeLog(spark, sink, counts.schema, newest(["keyword", "hour_start"]))
+    run_change_log(counts, log, checkpoint)
+    return log.current()
 
 
 def stream_new_authors(
@@ -124,9 +133,9 @@ def stream_new_authors(
     )
     run_to_files(seen.select("topic", "author_id").dropDuplicates(), sink, f"{checkpoint}/new")
     firsts = seen.groupBy("topic", "author_id").agg(F.min("landed_at").alias("first_landed_at"))
-    run_change_log(firsts, f"{sink}-landed", f"{checkpoint}/landed")
-    schema = spark.createDataFrame([], "topic string, author_id bigint, first_landed_at timestamp").schema
-    return latest_rows(spark, f"{sink}-landed", ["topic", "author_id"], schema.names, schema)
+    log = ChangeLog(spark, f"{sink}-landed", firsts.schema, newest(["topic", "author_id"]))
+    run_change_log(firsts, log, f"{checkpoint}/landed")
+    return log.current()
 
 
 def stream_author_observations(
@@ -145,14 +154,16 @@ def stream_author_observations(
     overwrites its own rows.
     """
     sink, checkpoint = locations(spark, "author-observations", sink, checkpoint)
-    log = f"{sink}-observations"
     schema = spark.createDataFrame([], "id string, observation binary, landed_at timestamp").schema
 
+    def earliest(logged: DataFrame) -> DataFrame:
+        return logged.groupBy("id", "observation").agg(F.min("landed_at").alias("landed_at"), F.max("batch").alias("batch"))
+
+    log = ChangeLog(spark, f"{sink}-observations", schema, earliest)
+
     def changed_accounts(batch: DataFrame, batch_id: int) -> DataFrame:
-        session = batch.sparkSession
         new = batch.groupBy("id", "observation").agg(F.min("landed_at").alias("landed_at"))
-        earlier = logged_rows(session, log, schema).where(F.col("batch") < batch_id)
-        known = earlier.join(new.select("id").distinct(), "id", "left_semi").withColumn("known_at", F.col("landed_at"))
+        known = log.rows(before=batch_id).join(new.select("id").distinct(), "id", "left_semi").withColumn("known_at", F.col("landed_at"))
         both = written(
             new.withColumn("known_at", F.lit(None).cast("timestamp"))
             .unionByName(known.drop("batch"))
@@ -161,7 +172,7 @@ def stream_author_observations(
             "observations-of-batch",
         )
         fresh = both.where(F.col("known_at").isNull() | (F.col("landed_at") < F.col("known_at")))
-        fresh.select(*schema.names).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        log.write(fresh, batch_id)
         accounts = both.groupBy("id").agg(
             F.count(F.lit(1)).alias("observations"),
             F.max("landed_at").alias("changed_at"),
@@ -173,10 +184,11 @@ def stream_author_observations(
 
     obs = from_collected_posts(landed_posts(spark, tables_dir, max_files_per_trigger), keep=["landed_at"])
     feats = filter_known_age(account_features(obs, keep=["landed_at"])).where(F.col("id").isNotNull())
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*FEATURE_COLUMNS)), 256)).alias("observation")
-    run_change_log(feats.select("id", digest, "landed_at"), sink, checkpoint, output_mode="append", change=changed_accounts)
+    observed = feats.select("id", observation_digest(feats).alias("observation"), "landed_at")
     result = spark.createDataFrame([], "id string, observations bigint, changed_at timestamp").schema
-    return latest_rows(spark, sink, ["id"], result.names, result)
+    accounts = ChangeLog(spark, sink, result, newest(["id"]))
+    run_change_log(observed, accounts, checkpoint, output_mode="append", change=changed_accounts)
+    return accounts.current()
 
 
 # DuckDB reference statements of the final stream results.

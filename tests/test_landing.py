@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from botscope.functions.paths import topic_from_path
@@ -13,7 +15,7 @@ from botscope.operators.metrics import curve_areas
 from botscope.plans.graph import approx_distinct_followers_per_seed
 from botscope.plans.topics import select_topic_tweets
 from botscope.sources.dumps import dump_files, file_posts, read_tweet_dumps, unreadable
-from botscope.streaming.relay import new_file_elements
+from botscope.streaming.relay import relay_new_elements, relayed_ranges
 
 
 def test_indented_json_arrays_give_one_row_per_element(spark, tmp_path):
@@ -37,17 +39,21 @@ def test_only_one_json_object_is_a_message_value(spark):
     assert [bool(r[0]) for r in got] == [True] + [False] * 7
 
 
-def test_elements_are_sent_once_in_any_landing_order(spark, tmp_path):
+@pytest.mark.parametrize("fold_after", [1, 50])
+def test_elements_are_sent_once_in_any_landing_order(spark, tmp_path, fold_after):
     source, fields = tmp_path / "in", "source_file string, file_pos int, landed_at timestamp"
-    landed = [("e", "2024-05-01"), ("d", "2024-03-01"), ("c", "2023-01-01"), ("e", "2024-06-20")]  # late, then again
-    for name, day in landed:
-        rows = spark.range(3).select(F.lit(name).alias("source_file"), F.col("id").cast("int").alias("file_pos"))
+    # Late files, files that land again, and one of which parts land first.
+    landed = [("e", "2024-05-01", 0, 3), ("d", "2024-03-01", 2, 3), ("c", "2023-01-01", 0, 3), ("e", "2024-06-20", 0, 3), ("d", "2024-06-21", 0, 5)]
+    log = relayed_ranges(spark, str(tmp_path / "files"))
+    log = dataclasses.replace(log, fold_after=fold_after)
+    for name, day, first, end in landed:
+        rows = spark.range(first, end).select(F.lit(name).alias("source_file"), F.col("id").cast("int").alias("file_pos"))
         rows.withColumn("landed_at", F.lit(day).cast("timestamp")).coalesce(1).write.mode("append").parquet(str(source))
-        stream = new_file_elements(spark.readStream.schema(fields).parquet(str(source)))
-        query = stream.writeStream.option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True)
-        query.start(str(tmp_path / "out"), format="parquet").awaitTermination()  # restarts for every file
+        stream = spark.readStream.schema(fields).parquet(str(source))  # restarts for every file
+        relay_new_elements(stream, log, lambda new, i: new.write.parquet(str(tmp_path / f"out/batch={i}")), str(tmp_path / "c"))
     sent = spark.read.parquet(str(tmp_path / "out")).select("source_file", "file_pos").collect()
-    assert sorted(map(tuple, sent)) == [(f, i) for f in "cde" for i in range(3)]
+    assert sorted(map(tuple, sent)) == [(f, i) for f, n in (("c", 3), ("d", 5), ("e", 3)) for i in range(n)]
+    assert sorted(map(tuple, log.current().collect())) == [("c", 0, 2), ("d", 0, 4), ("e", 0, 2)]
 
 
 def test_only_dates_are_times(spark):

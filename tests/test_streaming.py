@@ -101,6 +101,63 @@ def test_message_runs_continue_across_batches(spark, odd, landed, tmp_path):
     compare_with_sql(out, odd, M.MESSAGE_RUNS_SQL)
 
 
+@pytest.mark.parametrize("fold_after", [1, 2])
+def test_folded_logs_give_the_same_results(spark, odd, landed, monkeypatch, fold_after):
+    monkeypatch.setattr("botscope.streaming.changes.FOLD_AFTER", fold_after)
+    tables, posts, messages = landed
+    for upto in range(1, PARTS + 1):
+        _land(posts, tables, "posts", upto)
+        _land(messages, tables, "messages", upto)
+        runs = R.message_runs(spark, str(tables), str(tables / "runs"), str(tables / "runs-checkpoint"))
+        authors = SD.stream_author_observations(spark, str(tables), str(tables / "authors"), str(tables / "authors-checkpoint"))
+    compare_with_sql(runs, odd, M.MESSAGE_RUNS_SQL)
+    compare_with_sql(authors, odd, SD.STREAM_AUTHOR_OBSERVATIONS_SQL)
+    # A reader opens the newest base and the batches after it, not the whole log.
+    for log in ("runs", "authors", "authors-observations"):
+        assert len(list((tables / log / "_folded").glob("[0-9]*"))) == (PARTS - 1) // fold_after
+    batches = {f.split("/")[-2] for f in runs.inputFiles()}
+    assert "batch=0" not in batches and f"batch={PARTS - 1}" in batches
+
+
+class _Broker:
+    """Stands in for Spark's Kafka source: notes the options and gives the stored messages."""
+
+    def __init__(self, spark, tables):
+        self.session, self.tables, self.given = spark, tables, []
+
+    def __getattr__(self, name):
+        return getattr(self.session, name)
+
+    @property
+    def readStream(self):
+        return self
+
+    def format(self, name):
+        self.given.append({"format": name})
+        return self
+
+    def options(self, **options):
+        self.given[-1].update(options)
+        return self
+
+    def load(self):
+        return R.subscribe(self.session, str(self.tables))
+
+
+def test_consumers_read_from_the_broker(spark, odd, landed):
+    tables, _, messages = landed
+    _land(messages, tables, "messages", PARTS)
+    broker = _Broker(spark, tables)
+    server = {"kafka.bootstrap.servers": "broker:9092", "subscribe": R.RELAY_TOPIC}
+    start = {"startingOffsets": R.offsets({1: 5, 0: 42})}
+    compare_with_sql(R.land_messages_by_key(broker, "unused", transport="kafka", **server, **start), odd, R.LAND_MESSAGES_BY_KEY_SQL)
+    compare_with_sql(R.message_runs(broker, "unused", transport="kafka", **server), odd, M.MESSAGE_RUNS_SQL)
+    compare_with_sql(R.stream_distinct_posts(broker, "unused", transport="kafka", **server), odd, M.STREAM_DISTINCT_POSTS_SQL)
+    assert start == {"startingOffsets": '{"tweets-streaming": {"0": 42, "1": 5}}'}
+    late = {"format": "kafka", "startingOffsets": "latest"} | server
+    assert broker.given == [late | start, late | start, late, late]
+
+
 def test_landing_and_first_copies_stream(spark, odd, landed, tmp_path):
     tables, _, messages = landed
     _land(messages, tables, "messages", PARTS)
