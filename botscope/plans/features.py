@@ -11,7 +11,7 @@ from botscope.operators.features import (
     from_fetched_profiles,
 )
 from botscope.session import fresh_path, use_utc
-from botscope.sources.dumps import dump_files, read_tweet_dumps, unreadable
+from botscope.sources.dumps import dump_files, file_posts, read_tweet_dumps, unreadable
 from botscope.sources.snapshots import read_snapshot, refuse_own_source, write_snapshot
 from botscope.sources.tables import read_table, table_path
 
@@ -37,10 +37,12 @@ def build_features(
     refuse_own_source(dst, source)
     if layout == "parquet":
         posts = read_snapshot(spark, source)
+    elif layout == "lines":
+        posts = read_tweet_dumps(spark, source, lines=True)
     else:
-        posts = read_tweet_dumps(spark, source, lines=(layout == "lines"))
-    if layout == "dumps":
-        write_snapshot(unreadable(dump_files(spark.read, source)), quarantine or fresh_path(spark, "unreadable-files"))
+        elements = dump_files(spark, source)
+        posts = file_posts(elements)
+        write_snapshot(unreadable(elements), quarantine or fresh_path(spark, "unreadable-files"))
     write_snapshot(collected_features(posts), dst, source=source)
     return read_snapshot(spark, dst)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import io
 import json
 
 import pytest
@@ -14,7 +15,7 @@ from botscope.operators.messages import is_json_object
 from botscope.operators.metrics import curve_areas
 from botscope.plans.graph import approx_distinct_followers_per_seed
 from botscope.plans.topics import select_topic_tweets
-from botscope.sources.dumps import dump_files, file_posts, read_tweet_dumps, unreadable
+from botscope.sources.dumps import array_elements, dump_files, file_posts, read_tweet_dumps, unreadable
 from botscope.streaming.relay import relay_new_elements, relayed_ranges
 
 
@@ -28,11 +29,28 @@ def test_whole_files_only(spark, tmp_path):
     texts = {"ok": '[{"id": 1}]', "cut": '[{"id": 2}, {"id"', "more": '[{"id": 3}] x', "two": '[{"id": 4}], [{"id": 5}]', "object": '{"id": 6}'}
     for name, text in texts.items():
         (tmp_path / f"{name}.json").write_text(text)
-    files = dump_files(spark.read, str(tmp_path))
+    files = dump_files(spark, str(tmp_path))
     assert [r.id for r in file_posts(files).collect()] == [1]
     assert sorted(r.f for r in unreadable(files).select(topic_from_path("source_file").alias("f")).collect()) == ["cut", "more", "object", "two"]
 
 
+@pytest.mark.parametrize("step", [1, 3, 1000])
+def test_elements_are_read_in_pieces(monkeypatch, step):
+    monkeypatch.setattr("botscope.sources.dumps.CHUNK_BYTES", 1)
+
+    def elements(text: str) -> list:
+        data = io.BytesIO(text.encode())
+        return [json.loads(x) for x in array_elements(lambda n: data.read(max(1, min(n, step))))]
+
+    values = [{"a": [1, "]", "\\\""]}, 12.5, "é\U0001f600,", None, [], {}, -3]
+    for indent in (None, 2):
+        for some in (values, values[:1], [7], []):
+            assert elements(" \n" + json.dumps(some, indent=indent, ensure_ascii=False) + "\n ") == some
+    for broken in ("", " ", "[", "[1", "[1,", "[1,]", "[,1]", "[1 2]", '[{"a": 1}', "[1]]", "[1] x", '{"a": 1}', "[NaN]", '["a', "1"):
+        with pytest.raises(ValueError):
+            elements(broken)
+
+
 def test_only_one_json_object_is_a_message_value(spark):
     values = ['{"id": 1}', '{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1', "[1]", "7", ""]
     got = spark.createDataFrame([(v,) for v in values], "v string").select(is_json_object(F.col("v"))).collect()
