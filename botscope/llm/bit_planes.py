@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from botscope.llm import share
 from botscope.llm.storage import new_file, open_storage
 from botscope.llm.texts import as_bytes, bound_batches, id_and_text, row_key
 from botscope.session import fresh_path, written
@@ -189,7 +190,7 @@ def write_token_ids(
     folder = folder or fresh_path(spark, "token-ids")
     fs, at = open_storage(tokenizer_path)
     with fs.open_input_stream(at) as f:
-        shared = spark.sparkContext.broadcast(WordIds(f.read().decode()))  # a vocabulary: fixed size
+        shared = share(spark, WordIds(f.read().decode()))  # a vocabulary: fixed size
     end = np.array([end_id], np.uint32).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

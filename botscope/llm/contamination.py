@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botscope.llm import share
 from botscope.llm.texts import as_texts, bound_batches, change_rows, id_and_text
 
 K1, B = 1.2, 0.75
@@ -170,12 +171,12 @@ def shingles_of_size(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(size)), strict=False))
 
 
-def item_indexes(items: DataFrame, shingle_words: int, items_per_index: int) -> list[ItemIndex]:
-    """Indexes of at most about ``items_per_index`` items each, so that one always fits in a task."""
+def item_indexes(items: DataFrame, shingle_words: int, items_per_index: int) -> Iterator[ItemIndex]:
+    """Indexes of at most about ``items_per_index`` items each, made one at a time, so that one always fits in a task."""
     rows = items.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     shards = -(-rows.count() // items_per_index)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, shards)))
-    return [ItemIndex([tuple(r) for r in rows.where(shard == k).collect()], shingle_words) for k in range(shards)]
+    return (ItemIndex([tuple(r) for r in rows.where(shard == k).collect()], shingle_words) for k in range(shards))
 
 
 def find_leaks(
@@ -197,7 +198,7 @@ def find_leaks(
     fields = "doc_id long, item_id long, score double, shared double"
     plain, out = id_and_text(docs), docs.sparkSession.createDataFrame([], fields)
     for index in item_indexes(items, shingle_words, items_per_index):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = share(docs.sparkSession, index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for b in batches:
@@ -223,7 +224,7 @@ def drop_leaking(
 ) -> DataFrame:
     """Rows of ``docs`` in which :func:`find_leaks` finds no test item, with all their columns."""
     for index in item_indexes(items, shingle_words, items_per_index):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        shared = share(docs.sparkSession, index)
 
         def start(shared=shared):
             def clean(b: pa.RecordBatch) -> pa.RecordBatch:

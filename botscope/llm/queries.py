@@ -32,9 +32,10 @@ def tokenizer_file(name: str) -> str:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that also occur elsewhere."""
+    """What is left of every document without strings of 400 bytes that also occur elsewhere, as a digest and as text."""
     cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")  # a cut may have split a character
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botscope.llm import share
 from botscope.llm.texts import as_bytes, bound_batches, id_and_text, row_key
 from botscope.session import written
 
@@ -90,9 +91,9 @@ class RunFilter:
         bits = runs.select(
             F.shiftrightunsigned("run", 64 - FILTER_BITS + 6).alias("slot"), F.expr("shiftleft(1L, cast(run & 63 AS int))").alias("bit")
         )
-        found = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas()
+        found = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
         self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-        self.bits[found["slot"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+        self.bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
     def may_have(self, run: np.ndarray) -> np.ndarray:
         return (self.bits[run >> np.uint64(64 - FILTER_BITS + 6)] >> (run & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -121,7 +122,7 @@ def count_runs(texts: DataFrame, size: int, contexts: RunFilter, listed: RunFilt
 
     A run cannot be more frequent than its parts, so only runs of parts that pass the filters are counted.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((contexts, listed))
+    shared = share(texts.sparkSession, (contexts, listed))
     names = ["run", "context", "shorter", "n"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +183,13 @@ def grow_tree(texts: DataFrame, counts: DataFrame, unit: float) -> DataFrame:
 
 def _most_frequent(tree: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """(n, runs, gains): at most BROADCAST_RUNS runs, all that occur ``n`` times or more, by hash."""
-    times = tree.groupBy("n").count().toPandas().sort_values("n", ascending=False)
-    fitting = times["n"][times["count"].cumsum() <= BROADCAST_RUNS]
-    least = int(fitting.iloc[-1]) if len(fitting) else np.iinfo(np.int64).max
-    top = tree.where(F.col("n") >= least).select("run", "gain").toPandas()
-    runs = top["run"].to_numpy(np.int64).view(np.uint64)
+    times = tree.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    fitting = times["n"].to_numpy()[np.cumsum(times["count"].to_numpy()) <= BROADCAST_RUNS]
+    least = int(fitting[-1]) if len(fitting) else np.iinfo(np.int64).max
+    top = tree.where(F.col("n") >= least).select("run", "gain").toArrow()
+    runs = top["run"].to_numpy().view(np.uint64)
     order = np.argsort(runs)
-    return least, runs[order], top["gain"].to_numpy(np.float64)[order]
+    return least, runs[order], top["gain"].to_numpy()[order]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -205,12 +206,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = written(count_words(texts), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     unit = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    listed = counts.where(F.col("n") >= LISTED_SHARE * tokens).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words, log_share = [bytes(w) for w in listed["word"]], np.log10(listed["n"].to_numpy(np.float64) + 0.5) - unit
+    listed = counts.where(F.col("n") >= LISTED_SHARE * tokens).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words, log_share = listed["word"].to_pylist(), np.log10(listed["n"].to_numpy() + 0.5) - unit
     tree = grow_tree(texts, counts, unit)
     least, *top = _most_frequent(tree)
     others = tree.where(F.col("n") < least).select("run", F.col("gain").alias("run_gain"))
-    shared = docs.sparkSession.sparkContext.broadcast((words, log_share, *top, RunFilter(others)))
+    shared = share(docs.sparkSession, (words, log_share, *top, RunFilter(others)))
     names = ["doc_id", "key", "word", "run", "copies", "n_tokens", "n_known", "base_score", "gain"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
