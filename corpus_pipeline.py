@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts strings of 400 bytes that also occur elsewhere out of every text."""
-    return repeats.keep_unrepeated(docs, length=400)
+    """Cuts strings of 256 bytes, about forty words, that also occur elsewhere out of every text."""
+    return repeats.keep_unrepeated(docs, length=256)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
