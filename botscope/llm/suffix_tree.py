@@ -37,7 +37,8 @@ MIN_CONTEXT = 10  # a context seen less often than this would weigh less than it
 MIN_LISTED = 2  # how often a context must have been continued by a word to list it
 MIN_DIVERGENCE = 0.01  # nats by which a context must differ from its suffix
 BROADCAST_RUNS = 1_000_000  # runs that every worker holds; does not change the scores
-FILTER_BITS = 25  # log2 of the bits of a RunFilter; does not change the scores
+MAX_FILTER_WORDS = 22  # log2 of the 64-bit words of the largest RunFilter; does not change the scores
+BIT_PLACES = (0, 6, 12)  # where a hash holds the places of its bits in a RunFilter
 HASH_SEED = 42  # of Spark's xxhash64
 CHUNK_TOKENS = 200_000
 
@@ -85,18 +86,26 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes], list[int]]]:
 
 
 class RunFilter:
-    """Tells which hashes may be in a table; some that are not pass too, so the table itself must decide."""
+    """Tells which hashes may be in a table; about one in a hundred others passes too, so the table itself must decide.
+
+    A Bloom filter with about 16 bits for every run.  All three bits of a run lie in one
+    64-bit word.  At MAX_FILTER_WORDS it stops growing, and more runs pass.
+    """
 
     def __init__(self, runs: DataFrame):
-        bits = runs.select(
-            F.shiftrightunsigned("run", 64 - FILTER_BITS + 6).alias("slot"), F.expr("shiftleft(1L, cast(run & 63 AS int))").alias("bit")
-        )
+        self.shift = 64 - min(MAX_FILTER_WORDS, max(10, (runs.count() // 4).bit_length()))
+        places = " | ".join(f"shiftleft(1L, cast(shiftright(run, {s}) & 63 AS int))" for s in BIT_PLACES)
+        bits = runs.select(F.shiftrightunsigned("run", self.shift).alias("slot"), F.expr(places).alias("bit"))
         found = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-        self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        self.bits = np.zeros(1 << (64 - self.shift), np.uint64)
         self.bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
     def may_have(self, run: np.ndarray) -> np.ndarray:
-        return (self.bits[run >> np.uint64(64 - FILTER_BITS + 6)] >> (run & np.uint64(63)) & np.uint64(1)).astype(bool)
+        one = np.uint64(1)
+        wanted = np.zeros(len(run), np.uint64)
+        for s in BIT_PLACES:
+            wanted |= one << (run >> np.uint64(s) & np.uint64(63))
+        return self.bits[run >> np.uint64(self.shift)] & wanted == wanted
 
 
 def _word_hashes(tokens: list[bytes]) -> np.ndarray:
@@ -262,15 +271,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     kinds = ("long",) * 7 + ("double",) * 2
     parts = written(parts.mapInArrow(scored, ", ".join(map(" ".join, zip(names, kinds, strict=True)))), "token-scores")
     rare = counts.where(F.col("n") < LISTED_SHARE * tokens).select(F.xxhash64("word").alias("word"), "n")
+    # Only what a look-up needs travels; the other sums of these rows are zero.
+    zeros = {c: F.lit(0).cast("double" if c in ("base_score", "gain") else "long") for c in names[4:]}
     looked_up = (
         parts.where("word IS NOT NULL")
+        .select("doc_id", "key", "word")
         .join(rare, "word", "left")
+        .withColumns(zeros)
         .withColumn("n_known", F.col("n").isNotNull().cast("long"))
         .withColumn("base_score", F.log10(F.coalesce("n", F.lit(0)) + 0.5) - F.lit(unit))
     )
-    in_tree = parts.where("run IS NOT NULL").join(others, "run").withColumn("gain", F.col("run_gain"))
+    in_tree = parts.where("run IS NOT NULL").select("doc_id", "key", "run").join(others, "run")
+    in_tree = in_tree.withColumns(zeros | {"gain": F.col("run_gain")})
     sums = [F.sum(c).alias(c) for c in names[4:]]
-    rows = parts.where("copies = 1").unionByName(looked_up.select(names)).unionByName(in_tree.select(names))
+    rows = parts.where("copies = 1").select("doc_id", "key", *names[4:])
+    rows = rows.unionByName(looked_up.select(rows.columns)).unionByName(in_tree.select(rows.columns))
     total = rows.groupBy("doc_id", "key").agg(*sums)
     # Rows equal in id and text were summed together; each gets its share back.
     each = total.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))))
