@@ -399,6 +399,16 @@ def test_operators_accept_empty_tables(none):
         assert found.count() == 0
 
 
+def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+    passages = [words(1000 + i, 55) for i in range(30)]
+    clean = {i: words(i, 80) for i in range(200, 260)}
+    planted = {i: f"{words(i, 40)} {passages[i % 30]} {words(i + 100, 40)}" for i in range(300, 360)}
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in (clean | planted).items()], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {i: r["text"] for i, r in by_id(corpus_pipeline.cut_repeated_passages(spark, docs, "")).items()}
+    assert {i: left[i] for i in clean} == clean
+    assert sum(passages[i % 30] not in left[i] and len(left[i]) < len(t) - 250 for i, t in planted.items()) >= 0.9 * len(planted)
+
+
 def test_pipeline_keeps_clean_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
