@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botscope.functions.times import parse_iso_time
-from botscope.operators.topics import DEFAULT_CAP, keyword_pairs, one_row_per, top_n_per_group
+from botscope.operators.topics import DEFAULT_CAP, keyword_pairs, newest_rows, one_row_per, top_n_per_group
 from botscope.session import stored
 
 log = logging.getLogger(__name__)
@@ -120,7 +120,7 @@ def relations(seeds: DataFrame, follows: DataFrame, accounts: DataFrame, posts:
 def cap_relation(rel: DataFrame, cap: int = DEFAULT_CAP, group: tuple[str, ...] = ("keyword", "seed_id")) -> DataFrame:
     """Newest ``cap`` rows per group: NULL times last, ties by larger related id."""
     order = [F.col("at").desc_nulls_last(), F.col("related_id").desc()]
-    return top_n_per_group(rel, list(group), order, cap, salt_col="related_id")
+    return top_n_per_group(newest_rows(rel, group, "at", cap), list(group), order, cap, salt_col="related_id")
 
 
 def capped_neighbourhoods(rel: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:

@@ -119,6 +119,27 @@ def top_n_per_group(
     return ranked.drop("_rn")
 
 
+def newest_rows(rows: DataFrame, group_cols: Sequence[str], time_col: str, n: int) -> DataFrame:
+    """The rows that can be among the ``n`` newest of their group, NULL times being the oldest.
+
+    In groups of more than ``n`` rows, the minutes are counted first, and rows older than the
+    minute that holds the ``n``-th newest are dropped where they are read.  So little more
+    than ``n`` rows of a group are left to be ranked, however large it is.  ``rows`` is
+    stored, as it is read several times.
+    """
+    rows = written(rows, "rows-to-cap")
+    large = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > n).drop("_rows")
+    large = written(large, "large-groups")
+    if large.isEmpty():
+        return rows
+    minute = F.coalesce(F.floor(F.unix_seconds(time_col) / 60), F.lit(-(1 << 62)))
+    per_minute = rows.join(large, list(group_cols), "left_semi").groupBy(*group_cols, minute.alias("_minute")).count()
+    newer = F.sum("count").over(Window.partitionBy(*group_cols).orderBy(F.col("_minute").desc())) - F.col("count")
+    cut = per_minute.withColumn("_newer", newer).where(F.col("_newer") < n).groupBy(*group_cols).agg(F.min("_minute").alias("_cut"))
+    kept = rows.join(written(cut, "oldest-minutes"), list(group_cols), "left")
+    return kept.where(F.col("_cut").isNull() | (minute >= F.col("_cut"))).select(*rows.columns)
+
+
 def matched_posts(posts: DataFrame, keywords: DataFrame, fields: dict[str, Column] | None = None) -> DataFrame:
     """One row per (keyword, post) match, with ``fields`` (those of :func:`report_fields` by default) merged.
 
@@ -145,9 +166,8 @@ def select_topic_posts(posts: DataFrame, keywords: DataFrame, cap: int = DEFAULT
     """Engaged posts carrying a catalogue keyword, newest ``cap`` per keyword (ties: larger id)."""
     fields = report_fields() | {"rawContent": F.col("rawContent")}
     matched = matched_posts(posts, keywords, fields).where(engaged())
-    kept = top_n_per_group(
-        matched, ["keyword"], [F.col("posted_at").desc(), F.col("id").desc()], cap, salt_col="id"
-    )
+    newest = newest_rows(matched, ["keyword"], "posted_at", cap)
+    kept = top_n_per_group(newest, ["keyword"], [F.col("posted_at").desc(), F.col("id").desc()], cap, salt_col="id")
     return kept.select(
         "keyword", "id", "posted_at", "author_id", "rawContent", "lang", "reply_count", "like_count", "retweet_count"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from botscope.operators.topics import select_topic_posts, top_n_per_group
+from botscope.operators.topics import newest_rows, select_topic_posts, top_n_per_group
 from botscope.plans import topics as T
 from tests.conftest import compare_with_sql
 
@@ -58,6 +58,20 @@ def test_top_n_matches_a_plain_sort(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("n", [1, 60, 2500])
+def test_old_rows_of_large_groups_are_dropped_before_ranking(spark, n):
+    # Made-up rows: a group with a row a minute, one with many equal times, one without times, a small one.
+    rows = spark.range(3000).selectExpr("id", "explode(array('spread', 'burst', 'unknown', if(id < 3, 'small', 'spread2'))) AS g").selectExpr(
+        "id", "g", "CASE g WHEN 'burst' THEN timestamp_seconds(60 * (id div 1000)) WHEN 'unknown' THEN NULL ELSE timestamp_seconds(60 * id) END AS at"
+    )
+    order = [F.col("at").desc_nulls_last(), F.col("id").desc()]
+    left = newest_rows(rows, ["g"], "at", n)
+    best = [sorted(map(tuple, top_n_per_group(x, ["g"], order, n, salt_col="id").collect()), key=str) for x in (rows, left)]
+    assert best[0] == best[1]
+    sizes = {r["g"]: r["count"] for r in left.groupBy("g").count().collect()}
+    assert sizes["spread"] == n and sizes["burst"] == 1000 * -(-n // 1000) and sizes["unknown"] == 3000 and sizes["small"] == min(n, 3)
+
+
 def test_tags_follow_word_boundaries(spark):
     # Made-up post texts covering the tag rules.
     texts = ["#BTC and $btc", "a#kw x", "#kwx", "＃kw", "(#Kw)", "#kw_1,#two"]
