@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botscope.functions.paths import topic_from_path
-from botscope.functions.tags import TAG_PATTERN, post_tags
+from botscope.functions.tags import TAG_PATTERN
 from botscope.operators.topics import (
     DEFAULT_CAP,
-    catalogue_keywords,
     distinct_posts,
     engaged,
     heavy_tags,
