@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 TAG_PATTERN = r"(?:^|[^\p{L}\p{N}_])[#$]([\p{L}\p{N}_]+)"
 
 
+def tag_series(text: Column | str) -> Column:
+    """All lower-cased tags of a post text in text order, repeats kept; NULL for NULL text."""
+    return F.regexp_extract_all(F.lower(F.col(text) if isinstance(text, str) else text), F.lit(TAG_PATTERN), 1)
+
+
 def post_tags(text: Column | str) -> Column:
     """Distinct lower-cased tags of a post text, as an array (empty for NULL text)."""
-    c = F.col(text) if isinstance(text, str) else text
-    tags = F.regexp_extract_all(F.lower(c), F.lit(TAG_PATTERN), 1)
-    return F.coalesce(F.array_distinct(tags), F.array().cast("array<string>"))
+    return F.coalesce(F.array_distinct(tag_series(text)), F.array().cast("array<string>"))

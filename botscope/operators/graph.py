@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from botscope.functions.times import parse_iso_time
 from botscope.operators.topics import DEFAULT_CAP, keyword_pairs, newest_rows, one_row_per, top_n_per_group
-from botscope.session import stored
+from botscope.session import stored, written
 
 log = logging.getLogger(__name__)
 
 RELATIONS = ("followers", "following", "timeline")
 
+# Most labels that are broadcast in one round of finding components.
+HOT_LABELS = 10_000
+
 
 def edge_pairs(follows: DataFrame) -> DataFrame:
     """Distinct (follower_id, followee_id) pairs without self-edges."""
@@ -245,6 +248,28 @@ def pagerank(
     return ranks.select(F.col("node").alias("account_id"), "rank")
 
 
+def _label_of_label(labels: DataFrame, accounts: int) -> DataFrame:
+    """Give every node the label that its label has, if that is smaller.
+
+    Only labels that have a smaller one are looked up.  One that at least a
+    ``1 / HOT_LABELS`` share of all nodes carries is broadcast (there can be no more than
+    HOT_LABELS of them), so the nodes of a giant component stay where they are.
+    """
+    own = labels.select(F.col("node").alias("_from"), F.col("label").alias("_to")).where("_to < _from")
+    carried = labels.groupBy(F.col("label").alias("_from")).agg(F.count(F.lit(1)).alias("_nodes"))
+    steps = written(own.join(carried, "_from"), "label-steps")
+    is_hot = F.col("_nodes") * HOT_LABELS >= accounts
+    hot = steps.where(is_hot).select(F.col("_from").alias("label"), F.col("_to").alias("_hot"))
+    rest = steps.where(~is_hot).select(F.col("_from").alias("_key"), F.lit(False).alias("_found"), "_to")
+    # A node whose label was found meets nothing in the second join, and is spread by its own id there.
+    looked_up = labels.join(F.broadcast(hot), "label", "left").withColumns(
+        {"_found": F.col("_hot").isNotNull(), "_key": F.when(F.col("_hot").isNull(), F.col("label")).otherwise(F.col("node"))}
+    )
+    return looked_up.join(rest, ["_key", "_found"], "left").select(
+        "node", F.coalesce("_hot", "_to", "label").alias("label"), *[c for c in labels.columns if c not in ("node", "label")]
+    )
+
+
 def connected_components(links: DataFrame, a: str = "account_a", b: str = "account_b") -> DataFrame:
     """Label every linked account with the smallest account id of its connected component.
 
@@ -255,9 +280,10 @@ def connected_components(links: DataFrame, a: str = "account_a", b: str = "accou
     und = links.select(F.col(a).alias("src"), F.col(b).alias("dst")).unionByName(
         links.select(F.col(b).alias("src"), F.col(a).alias("dst"))
     )
-    und = stored(und)
+    und = written(und, "links")
     labels = und.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = stored(labels)
+    labels = written(labels, "labels")
+    accounts = labels.count()
     step = 0
     while True:
         step += 1
@@ -267,19 +293,42 @@ def connected_components(links: DataFrame, a: str = "account_a", b: str = "accou
         spread = labels.join(nbr, "node", "left").select(
             "node", F.least("label", F.coalesce("nbr_label", F.col("label"))).alias("label"), F.col("label").alias("_old")
         )
-        hop = spread.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = spread.join(hop, spread["label"] == hop["_n"], "left").select(
-            "node", F.least("label", F.coalesce("_l", F.col("label"))).alias("label"), "_old"
-        )
-        jumped = _cut(jumped)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        jumped = written(_label_of_label(written(spread, "spread-labels"), accounts), "labels")
+        settled = jumped.where(F.col("label") != F.col("_old")).isEmpty()
         labels = jumped.drop("_old")
-        if changed == 0:
+        if settled:
             log.info("components settled after %d rounds", step)
             break
     return labels.select(F.col("node").alias("account_id"), F.col("label").alias("component_id"))
 
 
+def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(account_id, links, trust): trust of seeds after a short walk over mutual links, per link.
+
+    ``links`` holds unordered pairs (account_a, account_b), ``seeds`` account ids.  The seeds
+    share a trust of 1.  In each round every account keeps half of its own and hands the
+    other half on in equal parts.  The number of rounds is the binary logarithm of the
+    number of accounts, rounded up: enough to reach the accounts that people really
+    know, too few to seep through the few links into a ring of fakes.
+    """
+    a, b = F.col("account_a"), F.col("account_b")
+    both_ways = F.explode(F.array(F.struct(a.alias("src"), b.alias("dst")), F.struct(b.alias("src"), a.alias("dst"))))
+    und = written(links.select(both_ways.alias("_l")).select("_l.*"), "mutual-links")
+    nodes = und.groupBy(F.col("src").alias("account_id")).agg(F.count(F.lit(1)).alias("links"))
+    is_seed = seeds.select("account_id", F.lit(True).alias("seed")).distinct()
+    nodes = written(nodes.join(is_seed, "account_id", "left"), "linked-accounts")
+    n, trusted = nodes.agg(F.count(F.lit(1)), F.count("seed")).first()
+    start = F.when(F.col("seed"), F.lit(1.0 / max(trusted, 1)) / F.col("links")).otherwise(F.lit(0.0))
+    # Trust per link is what an account hands on, so the links need no weights.
+    now = nodes.select("account_id", "links", start.alias("trust"))
+    for _ in range((n - 1).bit_length() if trusted else 0):
+        given = now.where("trust > 0").select(F.col("account_id").alias("src"), "trust")
+        taken = und.join(given, "src").groupBy(F.col("dst").alias("account_id")).agg(F.sum("trust").alias("taken"))
+        kept = F.col("trust") / 2 + F.coalesce("taken", F.lit(0.0)) / (2 * F.col("links"))
+        now = written(now.join(taken, "account_id", "left").select("account_id", "links", kept.alias("trust")), "trust")
+    return now
+
+
 def component_sizes(components: DataFrame) -> DataFrame:
     """Add the size of each account's component."""
     sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))

@@ -28,6 +28,11 @@ MIN_RETWEETS = 5
 # Rows kept per keyword (posts) and per seed and relation (neighbourhoods).
 DEFAULT_CAP = 50_000
 
+# Relative standard deviation of an estimated number of posts, and the part of a
+# threshold that is asked for because of it: five deviations either way stay within a tenth.
+POST_COUNT_ERROR = 0.01
+HEAVY_MARGIN = 0.95
+
 # Buckets used to spread one hot group over many tasks in two-stage top-n.
 TOP_N_SALT_BUCKETS = 32
 
@@ -140,23 +145,28 @@ def newest_rows(rows: DataFrame, group_cols: Sequence[str], time_col: str, n: in
     return kept.where(F.col("_cut").isNull() | (minute >= F.col("_cut"))).select(*rows.columns)
 
 
+def copies_where(rows: DataFrame, hit: Column) -> DataFrame:
+    """All rows of the post ids of which at least one copy satisfies ``hit``.
+
+    Most copies of a post agree, so only ids whose copies differ in ``hit`` are looked
+    up; all other rows are kept or dropped where they are read.
+    """
+    partly = rows.groupBy("id").agg(F.bool_or(hit).alias("some"), F.bool_and(hit).alias("all")).where("some AND NOT all")
+    partly = written(partly.select("id", F.lit(True).alias("_partly")), "posts-with-unlike-copies")
+    return rows.join(partly, "id", "left").where(hit | F.col("_partly")).drop("_partly")
+
+
 def matched_posts(posts: DataFrame, keywords: DataFrame, fields: dict[str, Column] | None = None) -> DataFrame:
     """One row per (keyword, post) match, with ``fields`` (those of :func:`report_fields` by default) merged.
 
     A post matches a keyword if any of its copies carries it, and its fields are merged
-    from all copies.  Copies without a keyword are rare among those of matching posts, so
-    these posts are found first, by id alone; all other rows without a keyword are dropped
-    where they are read.
+    from all copies.
     """
     fields = report_fields() if fields is None else fields
     catalogue = catalogue_keywords(keywords).select(F.collect_set("keyword")).scalar()
     found = F.array_intersect(post_tags("rawContent"), catalogue)
     rows = posts.select("id", *[c.alias(n) for n, c in fields.items()], found.alias("keywords"))
-    hit = F.size("keywords") > 0
-    partly = rows.groupBy("id").agg(F.bool_or(hit).alias("some"), F.bool_and(hit).alias("all")).where("some AND NOT all")
-    partly = written(partly.select("id", F.lit(True).alias("partly")), "partly-tagged-posts")
-    copies = rows.join(partly, "id", "left").where(hit | F.col("partly"))
-    merged = copies.groupBy("id").agg(
+    merged = copies_where(rows, F.size("keywords") > 0).groupBy("id").agg(
         F.flatten(F.collect_set("keywords")).alias("keywords"), *[F.max(n).alias(n) for n in fields]
     )
     return merged.select(F.explode(F.array_distinct("keywords")).alias("keyword"), "id", *fields)
@@ -226,13 +236,16 @@ def top_tags(posts: DataFrame, n: int = 100) -> DataFrame:
 
 
 def heavy_tags(posts: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Tags on at least ``min_share`` of distinct posts, with their use counts.
+    """Tags on at least ``min_share`` of distinct posts; one just below it may appear too.
 
-    Uses are counted exactly over distinct (tag, post) pairs with partial
-    aggregation, so the estimate carries no error; the post total is a scalar
-    subquery evaluated once.
+    The number of posts is estimated, with a margin for its error.  Tags are first counted by
+    rows, copies of posts included, where the posts are read.  That is never less than their
+    number of posts, so only the few tags with enough rows have their posts counted by id.
     """
-    n = posts.select(F.count_distinct("id")).scalar()
-    return tag_uses(posts).where(F.col("uses") >= n * F.lit(min_share)).select(
-        "tag", F.col("uses").alias("uses_estimate")
-    )
+    n = posts.select(F.approx_count_distinct("id", POST_COUNT_ERROR)).scalar()
+    enough = n * F.lit(min_share * HEAVY_MARGIN)
+    tagged = posts.select("id", F.explode(post_tags("rawContent")).alias("tag"))
+    rows = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("rows"))
+    heavy = written(rows.where(F.col("rows") >= enough).select("tag"), "tags-with-many-rows")
+    uses = tagged.join(heavy, "tag").distinct().groupBy("tag").agg(F.count(F.lit(1)).alias("uses_estimate"))
+    return uses.where(F.col("uses_estimate") >= enough)

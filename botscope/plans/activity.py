@@ -1,18 +1,22 @@
-"""How authors behave over time: posting rhythm and mentions."""
+"""How authors behave over time: posting rhythm, mentions and sudden interest in a keyword."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from botscope.functions.tags import TAG_PATTERN, post_tags
 from botscope.functions.times import parse_iso_time
-from botscope.operators.topics import one_row_per
+from botscope.operators.topics import matched_posts, one_row_per
 from botscope.session import use_utc
 from botscope.sources.tables import read_table
 
 # '@' and a handle of ASCII letters, digits and underscores, not glued to one of these before it.
 MENTION_PATTERN = r"(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)"
 
+# What is usual for a keyword is taken over the week before an hour.
+USUAL_HOURS = 168
+
 
 def posting_rhythm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author of two or more posts: how regular the gaps between posts are, and how dense the posting.
@@ -65,7 +69,62 @@ def mention_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edges.join(owners, "handle", "left").select("author_id", "handle", "posts", "mentioned_id")
 
 
+def keyword_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, authors and usual volume of every hour in which a keyword was posted about, and whether it surged.
+
+    ``usual`` is the mean of the 168 hours before, and a surge exceeds it by more than three
+    times the spread that such a count has by chance.  ``surge`` is NULL in a keyword's first
+    week.  Many posts by one author (``top_author_posts``) point to a campaign.
+    """
+    use_utc(spark)
+    fields = {"posted_at": parse_iso_time(F.col("date")), "author_id": F.col("user.id"), "text": F.col("rawContent")}
+    matches = matched_posts(read_table(spark, tables_dir, "posts"), read_table(spark, tables_dir, "keywords"), fields)
+    # Copies may differ in their text; the one that the merged post has decides.
+    matches = matches.where(F.col("posted_at").isNotNull() & F.array_contains(post_tags("text"), F.col("keyword")))
+    by_author = matches.groupBy("keyword", F.date_trunc("hour", "posted_at").alias("hour_start"), "author_id").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    hours = by_author.groupBy("keyword", "hour_start").agg(
+        F.sum("posts").alias("posts"),
+        F.count("author_id").alias("authors"),
+        F.coalesce(F.max(F.when(F.col("author_id").isNotNull(), F.col("posts"))), F.lit(0)).alias("top_author_posts"),
+    )
+    # One row an hour: a keyword's whole history is small.
+    hour = (F.unix_seconds("hour_start") / 3600).cast("bigint")
+    by_hour = Window.partitionBy("keyword").orderBy(hour)
+    usual = F.coalesce(F.sum("posts").over(by_hour.rangeBetween(-USUAL_HOURS, -1)), F.lit(0)) / USUAL_HOURS
+    age = hour - F.min(hour).over(Window.partitionBy("keyword"))
+    surge = F.col("posts") - F.col("usual") > 3 * F.sqrt(F.greatest("usual", F.lit(1.0)))
+    return hours.withColumns({"usual": usual, "age": age}).select(
+        "keyword", "hour_start", "posts", "usual", F.when(F.col("age") >= USUAL_HOURS, surge).alias("surge"), "authors", "top_author_posts"
+    )
+
+
 # DuckDB reference statements.
+KEYWORD_SURGES_SQL = f"""
+WITH k AS (SELECT DISTINCT lower(name) AS keyword FROM keywords WHERE name IS NOT NULL),
+p AS (
+  SELECT id, max("user".id) AS author, date_trunc('hour', max(try_cast("date" AS TIMESTAMPTZ))) AS hour,
+    regexp_extract_all(lower(max(rawContent)), '{TAG_PATTERN}', 1) AS tags
+  FROM posts GROUP BY id
+),
+m AS (SELECT keyword, hour, author, count(*) AS n FROM p JOIN k ON list_contains(tags, keyword) WHERE hour IS NOT NULL GROUP BY ALL),
+h AS (
+  SELECT keyword, hour, sum(n) AS posts, count(author) AS authors, coalesce(max(n) FILTER (WHERE author IS NOT NULL), 0) AS top
+  FROM m GROUP BY ALL
+),
+u AS (
+  SELECT h.*, (SELECT coalesce(sum(o.posts), 0) / {USUAL_HOURS}.0 FROM h o
+    WHERE o.keyword = h.keyword AND o.hour < h.hour AND o.hour >= h.hour - INTERVAL {USUAL_HOURS} HOUR) AS usual,
+    (SELECT min(o.hour) FROM h o WHERE o.keyword = h.keyword) AS first
+  FROM h
+)
+SELECT keyword, hour AS hour_start, CAST(posts AS BIGINT) AS posts, usual,
+  CASE WHEN hour >= first + INTERVAL {USUAL_HOURS} HOUR THEN posts - usual > 3 * sqrt(greatest(usual, 1)) END AS surge,
+  authors, top AS top_author_posts
+FROM u
+"""
+
 POSTING_RHYTHM_SQL = """
 WITH p AS (
   SELECT id, max("user".id) AS author_id, max(try_cast("date" AS TIMESTAMPTZ)) AS t FROM posts
