@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from botscope.functions.times import parse_iso_time
 from botscope.operators.topics import DEFAULT_CAP, keyword_pairs, newest_rows, one_row_per, top_n_per_group
-from botscope.session import stored, written
+from botscope.session import kept_partitioning, stored, written
 
 log = logging.getLogger(__name__)
 
@@ -172,16 +172,6 @@ def two_hop_reach(seed_ids: DataFrame, follows: DataFrame) -> DataFrame:
     return best.join(s, best["account_id"] == s["_seed"], "left_anti")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Write an iterate to the checkpoint folder and continue from the stored copy.
-
-    Each step reads the previous iterate more than once, so without a cut the
-    plan doubles every step; the reliable checkpoint also means a lost
-    executor recomputes at most one step.
-    """
-    return stored(df)
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -193,51 +183,33 @@ def pagerank(
     Ranks sum to 1; nodes without outgoing edges spread their rank evenly over
     all nodes.  Iterates until no rank moves by more than ``tolerance`` times
     its value, and raises when ``max_iterations`` steps do not suffice.
+
+    Edges are partitioned by follower once and stay where they are; a step shuffles only
+    the sums that each task has for the accounts it reaches.
     """
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = edges.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
-    nodes = (
-        pairs.select(F.col("src").alias("node"))
-        .unionByName(pairs.select(F.col("dst").alias("node")))
-        .distinct()
-        .repartition(parts, "node")
-    )
-    nodes = stored(nodes)
-    n = nodes.count()
+    with kept_partitioning(edges.sparkSession):
+        return _settled_ranks(edges, damping, tolerance, max_iterations)
+
+
+def _settled_ranks(edges: DataFrame, damping: float, tolerance: float, max_iterations: int) -> DataFrame:
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = stored(edges.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")).repartition(parts, "src"))
+    followees = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    ends = followees.select(F.col("src").alias("node"), "deg").unionByName(pairs.select(F.col("dst").alias("node")).distinct(), allowMissingColumns=True)
+    nodes = stored(ends.groupBy("node").agg(F.max("deg").alias("deg")))
+    n, dangling = nodes.select(F.count(F.lit(1)), F.count_if(F.col("deg").isNull())).first()
     if n == 0:
         return nodes.select(F.col("node").alias("account_id"), F.lit(None).cast("double").alias("rank"))
-    out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (
-        pairs.join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .repartition(parts, "src")
-    )
-    weighted = stored(weighted)
-    has_out = out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = (
-        nodes.join(has_out, "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-        .repartition(parts, "node")
-    )
-    ranks = stored(ranks)
-    base = (1.0 - damping) / n
-    dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    ranks, dangling = nodes.withColumn("rank", F.lit(1.0 / n)), dangling / n
     for step in range(1, max_iterations + 1):
-        contrib = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        )
-        spread = F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "has_out", (F.lit(base) + spread).alias("rank"), F.col("rank").alias("_old")
-        )
-        new = _cut(new.repartition(parts, "node"))
+        given = ranks.where("deg IS NOT NULL").select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("given"))
+        inflow = pairs.join(given, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("given").alias("inflow"))
+        rank = (1.0 - damping) / n + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
+        new = stored(ranks.join(inflow, "node", "left").select("node", "deg", rank.alias("rank"), F.col("rank").alias("_old")))
         # One pass gives both the convergence test and the next step's dangling mass.
         moved, dangling = new.select(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+            F.coalesce(F.sum(F.when(F.col("deg").isNull(), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = new.drop("_old")
         if moved is None or moved <= tolerance:
@@ -311,12 +283,17 @@ def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
     number of accounts, rounded up: enough to reach the accounts that people really
     know, too few to seep through the few links into a ring of fakes.
     """
+    with kept_partitioning(links.sparkSession):
+        return _walked_trust(links, seeds)
+
+
+def _walked_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     a, b = F.col("account_a"), F.col("account_b")
     both_ways = F.explode(F.array(F.struct(a.alias("src"), b.alias("dst")), F.struct(b.alias("src"), a.alias("dst"))))
-    und = written(links.select(both_ways.alias("_l")).select("_l.*"), "mutual-links")
-    nodes = und.groupBy(F.col("src").alias("account_id")).agg(F.count(F.lit(1)).alias("links"))
-    is_seed = seeds.select("account_id", F.lit(True).alias("seed")).distinct()
-    nodes = written(nodes.join(is_seed, "account_id", "left"), "linked-accounts")
+    und = stored(links.select(both_ways.alias("_l")).select("_l.*").repartition(parts, "src"))
+    nodes = und.groupBy("src").agg(F.count(F.lit(1)).alias("links")).withColumnRenamed("src", "account_id")
+    nodes = stored(nodes.join(seeds.select("account_id", F.lit(True).alias("seed")).distinct(), "account_id", "left"))
     n, trusted = nodes.agg(F.count(F.lit(1)), F.count("seed")).first()
     start = F.when(F.col("seed"), F.lit(1.0 / max(trusted, 1)) / F.col("links")).otherwise(F.lit(0.0))
     # Trust per link is what an account hands on, so the links need no weights.
@@ -325,7 +302,7 @@ def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
         given = now.where("trust > 0").select(F.col("account_id").alias("src"), "trust")
         taken = und.join(given, "src").groupBy(F.col("dst").alias("account_id")).agg(F.sum("trust").alias("taken"))
         kept = F.col("trust") / 2 + F.coalesce("taken", F.lit(0.0)) / (2 * F.col("links"))
-        now = written(now.join(taken, "account_id", "left").select("account_id", "links", kept.alias("trust")), "trust")
+        now = stored(now.join(taken, "account_id", "left").select("account_id", "links", kept.alias("trust")))
     return now
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def kept_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Within it, :func:`stored` rows keep their partitioning, so a later join on the same key does not shuffle them.
+
+    Spark forgets how a stored table is partitioned when its plan was adaptive, so adaptive
+    execution is off.  For repeated joins of one table whose keys are not skewed.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the shared root for one run's output."""
     return f"{shared_root(spark)}/botscope/{purpose}-{uuid.uuid4().hex}"
