@@ -24,6 +24,8 @@ KIND_OF = np.zeros(256, np.int64)
 for _kind, _bytes in KINDS.items():
     KIND_OF[[*_bytes]] = _kind
 LINE_FEATURES = 11
+MARGIN = 0.1  # how far from one half a labelled document's mean must be
+PUSH_RATE = 2.0
 
 
 def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +102,11 @@ class LineModel:
     slope: float = 1.0
     shift: float = 0.0
 
+    def line_chances(self, text: bytes) -> np.ndarray:
+        """Chance of being good for every line of a text."""
+        features, length = line_features(text)
+        return forward_backward(features @ self.weights, np.array([len(length)]), self.change)[0]
+
     def share_good(self, features: np.ndarray, length: np.ndarray, lines: np.ndarray) -> np.ndarray:
         """Length-weighted mean chance of a good line, per document."""
         good, _ = forward_backward(features @ self.weights, lines, self.change)
@@ -122,23 +129,37 @@ def _descend(parameters: np.ndarray, gradient, steps: int, rate: float) -> np.nd
 
 
 def fit_lines(texts: list[bytes], good: np.ndarray, steps: int = 250) -> LineModel:
-    """Fit on whole documents whose lines all carry the document's label; without texts, every score is one half."""
+    """Fit on whole documents of which only the document's quality is known; without texts, every score is one half.
+
+    The labels of lines are hidden.  A first third of the steps takes every line for what its
+    document is, without the chain.  From then on the model labels the lines itself,
+    and a document's quality only says on which side of one half, by MARGIN at least, the
+    length-weighted mean of its lines lies.  So prose in a bad document can be good.
+    """
     width = 3 * LINE_FEATURES
     if not texts:
         return LineModel(np.zeros(width), np.zeros((2, 2)))
     features, lengths = zip(*map(line_features, texts), strict=True)
     lines = np.array([len(x) for x in lengths])
     features, length = np.vstack(features), np.concatenate(lengths)
-    label = np.repeat(good.astype(float), lines)
-    between = (lines - 1).astype(float)
-    seen = np.diag([between[~good].sum(), between[good].sum()])
-
-    def gradient(p: np.ndarray) -> np.ndarray:
-        chance, pairs = forward_backward(features @ p[:width], lines, p[width:].reshape(2, 2))
-        g = np.concatenate([features.T @ (chance - label), (pairs - seen).ravel()])
-        return g / len(label) + 1e-4 * p
-
-    p = _descend(np.zeros(width + 4), gradient, steps, 0.1)
+    first, weight = np.cumsum(lines) - lines, length + 1.0
+    side = np.where(good, 1.0, -1.0)
+    push = np.zeros(len(texts))  # moves all lines of a document towards its side
+
+    def alike(p: np.ndarray) -> np.ndarray:
+        chance = 1 / (1 + np.exp(-np.clip(features @ p, -30, 30)))
+        return features.T @ (chance - np.repeat(good, lines)) / len(length) + 1e-4 * p
+
+    def hidden(p: np.ndarray) -> np.ndarray:
+        potential, change = features @ p[:width], p[width:].reshape(2, 2)
+        chance, pairs = forward_backward(potential, lines, change)
+        label, label_pairs = forward_backward(potential + np.repeat(push * side, lines), lines, change)
+        mean = np.add.reduceat(label * weight, first) / np.add.reduceat(weight, first)
+        push[:] = np.maximum(0.0, push + PUSH_RATE * (MARGIN - side * (mean - 0.5)))
+        return np.concatenate([features.T @ (chance - label), (pairs - label_pairs).ravel()]) / len(length) + 1e-4 * p
+
+    p = _descend(np.zeros(width), alike, steps // 3, 0.1)
+    p = _descend(np.concatenate([p, np.zeros(4)]), hidden, steps - steps // 3, 0.03)
     model = LineModel(p[:width], p[width:].reshape(2, 2))
     share = model.share_good(features, length, lines) - 0.5
 

@@ -264,6 +264,22 @@ def test_line_model_scores_held_out_documents(spark, docs, none, medium):
     assert {r["score"] for r in line_quality.score_documents(docs, model).collect()} == {0.5}
 
 
+def test_line_model_tells_prose_from_junk_within_a_document():
+    # Made-up documents: good ones are prose, bad ones half prose and half junk.
+    def document(seed: int, good: bool) -> tuple[bytes, int]:
+        rng, n = random.Random(seed), 4 + seed % 5
+        prose = [words(seed * 100 + i, 10).capitalize() + "." for i in range(2 * n if good else n)]
+        junk = ["".join(rng.choice("#*$%&|<>0123456789!AZ ") for _ in range(60)) for _ in range(2 * n - len(prose))]
+        return "\n".join(prose + junk).encode(), n
+
+    good = np.arange(300) % 2 == 0
+    model = line_quality.fit_lines([document(i, good[i])[0] for i in range(300)], good)
+    for seed in range(1001, 1061, 2):
+        text, n = document(seed, False)
+        chances = model.line_chances(text)
+        assert chances[:n].mean() > 0.5 and chances[n:].mean() < 0.1
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(3)
     potential, change = rng.normal(size=9), rng.normal(size=(2, 2))
