@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 from math import log, log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -38,6 +39,7 @@ from botscope.llm import (
 )
 from botscope.llm.components import connected_components
 from botscope.llm.suffix_array import longest_repeats, suffix_array
+from botscope.session import shared_root
 from tests.conftest import tables_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, component_id long, key string"
@@ -378,6 +380,23 @@ def test_suffix_tree_uses_every_frequent_context(spark, monkeypatch, broadcast):
     assert [found[i]["score"] for i in range(len(texts))] == pytest.approx(slow_tree_scores(texts))
 
 
+def test_suffix_tree_leaves_only_what_scoring_reads(spark, docs):
+    folder = Path(shared_root(spark)) / "botscope"
+    before = set(folder.glob("*"))
+    suffix_tree.score_texts(docs, docs)
+    assert {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before} == {"word-counts", "suffix-tree", "token-scores"}
+
+
+def test_frequent_runs_are_found_by_hash():
+    rng = np.random.default_rng(3)
+    near = np.arange(50, dtype=np.uint64) + np.uint64(7 << 40)  # all share their first bits
+    runs = np.unique(np.concatenate((near, rng.integers(0, 2**63, 500).astype(np.uint64) * np.uint64(2))))
+    gains = rng.random(len(runs))
+    held, found = suffix_tree.RunGains(runs[::-1], gains[::-1]).find(np.concatenate((runs, runs + np.uint64(1))))
+    expected = np.concatenate((np.ones(len(runs), bool), np.isin(runs + np.uint64(1), runs)))
+    assert (held == expected).all() and (found[: len(runs)] == gains).all()
+
+
 def test_suffix_tree_learns_what_follows(spark):
     rng = random.Random(5)
     phrases = ["red fox", "blue sky", "old oak tree"]
