@@ -184,8 +184,8 @@ def pagerank(
     all nodes.  Iterates until no rank moves by more than ``tolerance`` times
     its value, and raises when ``max_iterations`` steps do not suffice.
 
-    Edges are partitioned by follower once and stay where they are; a step shuffles only
-    the sums that each task has for the accounts it reaches.
+    Edges are partitioned and sorted by follower once and stay where they are; a step shuffles
+    only the sums that each task has for the accounts it reaches.
     """
     with kept_partitioning(edges.sparkSession):
         return _settled_ranks(edges, damping, tolerance, max_iterations)
@@ -193,7 +193,8 @@ def pagerank(
 
 def _settled_ranks(edges: DataFrame, damping: float, tolerance: float, max_iterations: int) -> DataFrame:
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = stored(edges.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")).repartition(parts, "src"))
+    pairs = edges.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
+    pairs = stored(pairs.repartition(parts, "src").sortWithinPartitions("src"))
     followees = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     ends = followees.select(F.col("src").alias("node"), "deg").unionByName(pairs.select(F.col("dst").alias("node")).distinct(), allowMissingColumns=True)
     nodes = stored(ends.groupBy("node").agg(F.max("deg").alias("deg")))
