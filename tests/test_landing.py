@@ -34,6 +34,13 @@ def test_whole_files_only(spark, tmp_path):
     assert sorted(r.f for r in unreadable(files).select(topic_from_path("source_file").alias("f")).collect()) == ["cut", "more", "object", "two"]
 
 
+def test_whole_files_are_told_apart_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "ok.json").write_text('[{"id": 1}]')
+    (tmp_path / "cut.json").write_text('[{"id": 2}, {"id"')
+    posts = file_posts(dump_files(spark, str(tmp_path)))
+    assert "SortMergeJoin" not in posts._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.mark.parametrize("step", [1, 3, 1000])
 def test_elements_are_read_in_pieces(monkeypatch, step):
     monkeypatch.setattr("botscope.sources.dumps.CHUNK_BYTES", 1)
