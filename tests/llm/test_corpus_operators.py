@@ -387,6 +387,15 @@ def test_suffix_tree_leaves_only_what_scoring_reads(spark, docs):
     assert {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before} == {"word-counts", "suffix-tree", "token-scores"}
 
 
+def test_suffix_tree_stores_a_row_for_each_text_not_for_each_run(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_RUNS", 0)
+    folder = Path(shared_root(spark)) / "botscope"
+    before = set(folder.glob("token-scores-*"))
+    suffix_tree.score_texts(docs, docs)
+    (stored,) = set(folder.glob("token-scores-*")) - before
+    assert spark.read.parquet(str(stored)).count() == len(texts)
+
+
 def test_frequent_runs_are_found_by_hash():
     rng = np.random.default_rng(3)
     near = np.arange(50, dtype=np.uint64) + np.uint64(7 << 40)  # all share their first bits
