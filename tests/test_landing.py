@@ -103,3 +103,18 @@ def test_follower_estimates_are_close(spark, medium):
     exact = edges.groupBy(F.col("followee_id").alias("seed_id")).agg(F.count_distinct("follower_id").alias("exact"))
     both = approx_distinct_followers_per_seed(spark, medium).join(exact, "seed_id").toPandas()
     assert len(both) and ((both["followers_estimate"] / both["exact"] - 1).abs() < 0.05).all()
+
+
+def test_many_small_dump_files_share_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 20):
+        (tmp_path / f"{i}_tweets.json").write_text(f'[{{"id": {i}}}, {{"id": {-i}}}]')
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1MB")  # Spark plans a task for every file
+    try:
+        elements = dump_files(spark, str(tmp_path))
+    finally:
+        spark.conf.set(setting, before)
+    assert elements.count() == 2 * (most + 20)
+    assert len(elements.inputFiles()) <= most
