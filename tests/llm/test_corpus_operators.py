@@ -17,6 +17,7 @@ from math import log, log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -406,6 +407,28 @@ def test_frequent_runs_are_found_by_hash():
     assert (held == expected).all() and (found[: len(runs)] == gains).all()
 
 
+def test_runs_are_looked_up_by_batch():
+    def part(**columns):
+        return suffix_tree._record(suffix_tree.PARTS, {c: pa.array(x) for c, x in columns.items()})
+
+    taken = []
+
+    def parts():
+        for b in (
+            part(slice=[3], runs=[[5, 7]], more=[[0.0, 2.0]], gains=[[0.5, 0.0]]),
+            part(slice=[3], runs=[[7]], more=[[0.0]], gains=[[0.25]]),  # a rare word that is a context too
+            *(part(slice=[3], owners=[[i, i, i]], runs=[[5, 6, 7]]) for i in range(1, 4)),
+            part(slice=[4], owners=[[9]], runs=[[5]]),  # nothing of the tree is in this slice
+        ):
+            taken.append(b)
+            yield b
+
+    found = []
+    for b in suffix_tree.look_up(parts()):
+        found += [(len(taken), r["owner"], r["n_known"], r["base_score"], r["gain"]) for r in b.to_pylist()]
+    assert found == [(2 + i, i, 1, 2.0, 0.75) for i in range(1, 4)]  # no batch waits for a later one
+
+
 def test_suffix_tree_learns_what_follows(spark):
     rng = random.Random(5)
     phrases = ["red fox", "blue sky", "old oak tree"]
